@@ -63,9 +63,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
+
+    The rows are written once as a Parquet table in a new folder below
+    ``spark.checkpoint.dir`` and read back, so later plans start from a scan
+    (with statistics) and a lost executor never forces a recomputation of the
+    plan that produced them.
+    """
+    path = scratch_path(df.sparkSession, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def table_path(base: str, name: str) -> str:
