@@ -75,6 +75,28 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Functions that run inside tasks are shipped by reference, so workers must
+    be able to import the package: a zip of it is added to the job's Python
+    files, as ``spark-submit --py-files`` would do.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    stage = tempfile.mkdtemp(prefix="shopfuse-pkg-")
+    archive = shutil.make_archive(os.path.join(stage, "shopfuse"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="shopfuse")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def table_path(base: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
     return os.path.join(base, f"{name}.parquet")
