@@ -40,11 +40,11 @@ OFFER_TYPE = T.MapType(T.StringType(), T.StructType([
 ]))
 
 
-def conform(cleaned: DataFrame, source: str) -> DataFrame:
+def conform(cleaned: DataFrame, source: str, extra: list[str] | None = None) -> DataFrame:
     """Map one shop's cleaned rows onto the mediated listing schema.
 
     Blank texts become null; the price becomes a bigint when it is a plain
-    digit string within range, else null.
+    digit string within range, else null. ``extra`` columns are carried along.
     """
     have = {MEDIATED_ALIASES.get(c, c): c for c in cleaned.columns}
     cols = []
@@ -61,7 +61,7 @@ def conform(cleaned: DataFrame, source: str) -> DataFrame:
             cols.append(tx.blank_to_null(F.col(have[name])).alias(name))
         else:
             cols.append(F.lit(None).cast("string").alias(name))
-    return cleaned.select(*cols)
+    return cleaned.select(*cols, *(extra or []))
 
 
 def conform_listings(spark: SparkSession, base: str, sources: list[str] | None = None) -> DataFrame:
