@@ -1,0 +1,45 @@
+"""The scheduled daily run: clean the six feeds of a crawl day, integrate, publish.
+
+The run waits for all six shops: it picks the latest crawl day that every
+feed has. That day's snapshots are cleaned together, conformed, linked by the
+six matching rounds, fused into catalog records and merged into the served
+catalog (ids kept, new groups numbered, nothing deleted).
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopfuse.plans.catalog import ATTRIBUTES, conform, fuse_records, originals_json
+from shopfuse.plans.cleaning import clean_feeds
+from shopfuse.plans.matching import resolve_products
+from shopfuse.plans.served import CATALOG_COLUMNS, merge_catalog
+from shopfuse.session import cut_lineage
+from shopfuse.sources.feeds import SOURCES, read_feed, read_table
+
+
+def complete_day(spark: SparkSession, base: str):
+    """The latest crawl day present in all six feeds, or None."""
+    per_source = [read_feed(spark, base, s).select("crawl_day").distinct().withColumn("s", F.lit(s))
+                  for s in SOURCES]
+    days = reduce(lambda a, b: a.unionByName(b), per_source)
+    full = days.groupBy("crawl_day").agg(F.count_distinct("s").alias("n")).filter(F.col("n") == len(SOURCES))
+    row = full.agg(F.max("crawl_day")).first()
+    return row[0] if row else None
+
+
+def daily_refresh(spark: SparkSession, base: str, day=None) -> DataFrame:
+    """The served catalog after integrating the latest complete crawl day."""
+    day = day or complete_day(spark, base)
+    feeds = {s: read_feed(spark, base, s).filter(F.col("crawl_day") == F.lit(day)) for s in SOURCES}
+    cleaned = clean_feeds(feeds)
+    listings = cut_lineage(reduce(lambda a, b: a.unionByName(b), [conform(df, s) for s, df in cleaned.items()]))
+    grouped = resolve_products(listings).filter(F.col("product_group").isNotNull())
+    catalog = fuse_records(grouped.drop("product").withColumnRenamed("product_group", "product"))
+    batch = catalog.select("crawl_day", "product_group", *ATTRIBUTES,
+                           originals_json(F.col("originals")).alias("originals"))
+    served = read_table(spark, base, "catalog_served").select(*CATALOG_COLUMNS)
+    return merge_catalog(served, batch)

@@ -170,3 +170,58 @@ def clean_rentals(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce("water", "water_mean").alias("water"),
         *AMENITIES, "district", "male", "female")
     return filled.filter(all_caps())
+
+
+# ---------------------------------------------------------------- rent model
+
+MODEL_NUMERIC = ["area", "capacity", "electricity", "water", "male", "female"]
+MODEL_CATEGORICAL = ["district", "loai_phong"]
+
+
+def labelled_adverts(spark: SparkSession, base: str) -> DataFrame:
+    """District-bearing adverts passing all caps with a positive rent, with model features."""
+    rows = districted(spark, base).filter(all_caps() & (F.col("rent") > 0))
+    return rows.select("advert_id", "rent", *MODEL_NUMERIC, *MODEL_CATEGORICAL,
+                       *[(F.trim(F.col(a)) == AMENITY_YES).cast("double").alias(a) for a in AMENITIES])
+
+
+def train_rent_model(train: DataFrame, seed: int = 7):
+    """Gradient-boosted trees on log rent from area, capacity, utilities, district, room type, amenities."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
+    numeric = MODEL_NUMERIC + AMENITIES
+    imputer = Imputer(inputCols=numeric, outputCols=[f"{c}_f" for c in numeric], strategy="median")
+    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in MODEL_CATEGORICAL]
+    assembler = VectorAssembler(inputCols=[f"{c}_f" for c in numeric] + [f"{c}_i" for c in MODEL_CATEGORICAL],
+                                outputCol="features", handleInvalid="keep")
+    gbt = GBTRegressor(featuresCol="features", labelCol="log_rent", maxDepth=5, maxIter=60, stepSize=0.1,
+                       maxBins=64, seed=seed)
+    prepared = train.withColumn("log_rent", F.log("rent")).select(
+        "log_rent", *[F.col(c).cast("double").alias(c) for c in numeric], *MODEL_CATEGORICAL)
+    return Pipeline(stages=[imputer, *indexers, assembler, gbt]).fit(prepared)
+
+
+def save_rent_model(model, path: str) -> None:
+    """Store the fitted pipeline with its feature list."""
+    import json
+    model.write().overwrite().save(f"{path}/model")
+    spark = SparkSession.getActiveSession()
+    features = {"numeric": MODEL_NUMERIC + AMENITIES, "categorical": MODEL_CATEGORICAL, "label": "log(rent)"}
+    spark.createDataFrame([(json.dumps(features),)], "features string").write.mode("overwrite").text(f"{path}/features")
+
+
+def rent_model(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Train on adverts with advert_id % 5 <> 0 and predict monthly rent for the rest."""
+    from shopfuse.session import scratch_path
+    rows = labelled_adverts(spark, base)
+    train = rows.filter(F.col("advert_id") % 5 != 0)
+    held = rows.filter(F.col("advert_id") % 5 == 0)
+    model = train_rent_model(train)
+    save_rent_model(model, model_path or scratch_path(spark, "rent-model"))
+    numeric = MODEL_NUMERIC + AMENITIES
+    scored = model.transform(held.select("advert_id", "rent", *[F.col(c).cast("double").alias(c) for c in numeric],
+                                         *MODEL_CATEGORICAL))
+    return scored.select("advert_id", F.col("rent").alias("actual_rent"),
+                         F.exp("prediction").alias("predicted_rent"))
