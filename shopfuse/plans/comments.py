@@ -35,3 +35,17 @@ def comment_activity(spark: SparkSession, base: str) -> DataFrame:
     rows = clean_comments(spark, base).filter(F.col("day").isNotNull())
     return rows.groupBy(F.trunc("day", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("comments"), F.count_distinct("user").alias("users"))
+
+
+# Reference SQL (DuckDB dialect) for the monthly activity report.
+COMMENT_ACTIVITY_SQL = """
+WITH cleaned AS (
+  SELECT nullif(trim("user", E' \\t\\n'), '') AS u,
+         CASE WHEN regexp_full_match("time", '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+              THEN try_strptime("time", '%d/%m/%Y')::DATE END AS day
+  FROM review_comments
+  WHERE "user" IS NOT NULL OR comment IS NOT NULL OR "time" IS NOT NULL
+)
+SELECT date_trunc('month', day)::DATE AS month, count(*) AS comments, count(DISTINCT u) AS users
+FROM cleaned WHERE day IS NOT NULL GROUP BY 1
+"""

@@ -341,3 +341,26 @@ def approx_heavy_products(spark: SparkSession, base: str, counters: int = 2000,
     return (merged.join(F.broadcast(totals), "source")
             .filter(F.col("rows_estimate") >= F.col("n") * (share - slack))
             .select("source", "title", "rows_estimate"))
+
+
+# Reference SQL (DuckDB dialect) for the landing report; tests compare
+# ``land_feed_snapshots`` with it over the same tables.
+def _landing_sql(source: str) -> str:
+    return f"""
+  SELECT '{source}' AS source, crawl_day, count(DISTINCT row_id) AS rows,
+         count(DISTINCT row_id) FILTER (WHERE CAST(landed_at AT TIME ZONE 'UTC' AS DATE) > crawl_day) AS late_rows,
+         count(*) - count(DISTINCT row_id) AS copies,
+         min(landed_at) AS first_landed, max(landed_at) AS last_landed
+  FROM feed_{source} GROUP BY crawl_day"""
+
+
+LAND_FEED_SNAPSHOTS_SQL = "\nUNION ALL".join(_landing_sql(s) for s in SOURCES) + "\n"
+
+REJECTED_LISTINGS_SQL = "\nUNION ALL".join(
+    f"""
+  SELECT DISTINCT '{s}' AS source, row_id, crawl_day,
+         CASE WHEN price IS NULL THEN 'no_price' ELSE 'contact_price' END AS reason,
+         price, {TITLE_COLUMN[s]} AS title
+  FROM feed_{s}
+  WHERE price IS NULL OR contains(price, '{"Liên Hệ" if s == "laptop88" else "Liên hệ"}')"""
+    for s in SOURCES) + "\n"

@@ -225,3 +225,28 @@ def rent_model(spark: SparkSession, base: str, model_path: str | None = None) ->
                                          *MODEL_CATEGORICAL))
     return scored.select("advert_id", F.col("rent").alias("actual_rent"),
                          F.exp("prediction").alias("predicted_rent"))
+
+
+# Reference SQL (DuckDB dialect) for reports that SQL states directly; tests
+# compare the jobs above with it over the same tables.
+RENTAL_DISTRICTS_SQL = """
+WITH pieces AS (
+  SELECT string_split(dia_chi, ', ') AS p FROM room_adverts WHERE dia_chi IS NOT NULL
+), picked AS (
+  SELECT CASE WHEN len(p) = 1 THEN p[1] ELSE p[len(p) - 1] END AS piece FROM pieces
+)
+SELECT piece AS district, count(*) AS adverts
+FROM picked
+WHERE contains(piece, 'Quận') OR contains(piece, 'Huyện')
+GROUP BY piece
+"""
+
+RENTAL_REPOSTS_SQL = """
+SELECT min(advert_id) AS first_advert_id, count(*) AS copies, max(advert_id) AS last_advert_id
+FROM room_adverts
+GROUP BY loai_phong, title, mo_ta_them, thong_tin_chu_phong, ngay_dang, luu_y, gia_phong,
+         dien_tich, dat_coc, suc_chua, trang_thai, dia_chi, dien, nuoc, phi_wifi, may_lanh,
+         wc_rieng, cho_de_xe, wifi, tu_do, khong_chung_chu, tu_lanh, may_giat, bao_ve,
+         giuong_ngu, nau_an, tivi, thu_cung, tu_quan_ao, cua_so, may_nuoc_nong, gac_lung
+HAVING count(*) >= 2
+"""

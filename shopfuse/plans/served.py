@@ -197,3 +197,11 @@ def publish_listings_thinkpro(spark: SparkSession, base: str) -> DataFrame:
 def publish_listings_tgdd(spark: SparkSession, base: str) -> DataFrame:
     """The served tgdd listing table after every cleaned snapshot is upserted."""
     return publish_listings(spark, base, "tgdd")
+
+
+# Reference SQL (DuckDB dialect) for the served-catalog assortment report.
+CATALOG_SPEC_MIX_SQL = """
+SELECT brand, ram, storage, count(*) AS products
+FROM catalog_served
+GROUP BY brand, ram, storage
+"""
