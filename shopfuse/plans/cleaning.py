@@ -265,3 +265,95 @@ def clean_thinkpro(spark: SparkSession, base: str) -> DataFrame:
 def clean_tgdd(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned tgdd snapshots: weight split out of size, dimensions normalised."""
     return clean_source(spark, base, "tgdd")
+
+
+# Reference SQL (DuckDB dialect) for the six cleaning jobs; tests compare each
+# job with it. Per shop: the rewrites, then the residue tail on every column,
+# then the per-day mode fill (null counted as a value, ties to the smallest).
+def _reference_sql(source: str, rewrites: dict, marker: str, label_separator: bool = False) -> str:
+    cols = list(RECIPES[source].output)
+    ruled = ", ".join(f"{rewrites.get(c, c)} AS {c}" for c in cols)
+    tail = "regexp_replace({c}, '^\\n|\"', '', 'g')"
+    if label_separator:
+        tail = f"replace({tail}, ': ', '')"
+    tail = f"trim(translate({tail}, '®™', ''), ' ')"
+    tailed = ", ".join(tail.format(c=c) + f" AS {c}" for c in cols)
+    filled = ", ".join(f"coalesce(t.{c}, (SELECT mode FROM modes m WHERE m.crawl_day = t.crawl_day "
+                       f"AND m.col = '{c}')) AS {c}" for c in cols)
+    return f"""
+WITH kept AS (
+  SELECT DISTINCT * FROM feed_{source} WHERE price IS NOT NULL AND NOT contains(price, '{marker}')
+), ruled AS (
+  SELECT row_id, crawl_day, {ruled} FROM kept
+), tailed AS (
+  SELECT row_id, crawl_day, {tailed} FROM ruled
+), long AS (
+  SELECT crawl_day, col, val FROM tailed UNPIVOT INCLUDE NULLS (val FOR col IN ({", ".join(cols)}))
+), counts AS (
+  SELECT crawl_day, col, val, count(*) AS n FROM long GROUP BY ALL
+), best AS (
+  SELECT crawl_day, col, max(n) FILTER (WHERE val IS NOT NULL) AS best_n,
+         coalesce(max(n) FILTER (WHERE val IS NULL), 0) AS null_n
+  FROM counts GROUP BY ALL
+), modes AS (
+  SELECT b.crawl_day, b.col, min(c.val) AS mode
+  FROM best b JOIN counts c ON c.crawl_day = b.crawl_day AND c.col = b.col AND c.n = b.best_n
+  WHERE c.val IS NOT NULL AND b.best_n > b.null_n
+  GROUP BY ALL
+)
+SELECT row_id, crawl_day, {filled} FROM tailed t
+"""
+
+
+_GRAPHICS = "regexp_replace(graphics, 'Đồ họa | cho Bộ xử lý Intel', '', 'g')"
+_INCH = "regexp_replace(display, '\"|″|”', ' inch', 'g')"
+
+CLEAN_LAPTOP88_SQL = _reference_sql("laptop88", {
+    "price": "translate(price, '.đ', '')",
+    "display": "replace(regexp_replace(display, '''''|\"\"', ' inch', 'g'), 'I', 'i')",
+    "name": "split_part(split_part(regexp_replace(name, '\\[.*?\\]', '', 'g'), '|', 1), '-', 1)",
+}, CONTACT_MARKER_UPPER)
+
+CLEAN_PHUCANH_SQL = _reference_sql("phucanh", {
+    "graphics": _GRAPHICS,
+    "price": "translate(price, ',.₫', '')",
+    "weight": "regexp_replace(weight, 'kg|KG', '', 'g')",
+    "name": "regexp_replace(name, '\\(.*?\\)', '', 'g')",
+    "display": _INCH,
+    "cpu": "concat_ws(' ', translate(cpu, '®™', ''), cpu_code, cpu_speed)",
+    "ram": "concat_ws(' ', replace(ram, ' GB', 'GB'), ram_type, ram_speed)",
+    "storage": "concat_ws(' ', replace(storage, ' GB', 'GB'), storage_type, storage_drive)",
+}, CONTACT_MARKER, label_separator=True)
+
+CLEAN_TECHCARE_SQL = _reference_sql("techcare", {
+    "price": "translate(price, '.đ', '')",
+    "ram": "replace(ram, ' GB', 'GB')",
+    "storage": "replace(storage, ' GB', 'GB')",
+}, CONTACT_MARKER)
+
+CLEAN_TRUNGTRAN_SQL = _reference_sql("trungtran", {
+    "cpu": "translate(cpu, '®™', '')",
+    "graphics": _GRAPHICS,
+    "price": "translate(price, '.đ', '')",
+    "ram": "replace(ram, ' GB', 'GB')",
+    "storage": "replace(storage, ' GB', 'GB')",
+    "size": "replace(size, 'cm', '')",
+    "weight": "regexp_replace(weight, 'kg|KG', '', 'g')",
+    "display": _INCH,
+}, CONTACT_MARKER)
+
+CLEAN_THINKPRO_SQL = _reference_sql("thinkpro", {
+    "price": "translate(price, '.đ', '')",
+    "ram": "replace(ram, ' GB', 'GB')",
+    "storage": "replace(storage, ' GB', 'GB')",
+    "screen": "replace(screen, 'inches', ' inch')",
+}, CONTACT_MARKER)
+
+CLEAN_TGDD_SQL = _reference_sql("tgdd", {
+    "price": "translate(price, '.đ', '')",
+    "ram": "replace(ram, ' GB', 'GB')",
+    "storage": "replace(storage, ' GB', 'GB')",
+    "screen": "replace(screen, 'inches', ' inch')",
+    "weight": "string_split(size, 'Nặng')[2]",
+    "size": "replace(regexp_replace(regexp_replace(size, '(?s) - Nặng.*', ''), 'Dài|Rộng|Dày', '', 'g'), '-', 'x')",
+}, CONTACT_MARKER)

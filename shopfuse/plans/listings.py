@@ -242,7 +242,8 @@ def listing_churn(spark: SparkSession, base: str) -> DataFrame:
     departures = (seen.filter(F.col("next_seen").isNull() | (F.col("next_seen") > F.date_add("crawl_day", 1)))
                   .groupBy("source", F.date_add("crawl_day", 1).alias("crawl_day"))
                   .agg(F.count(F.lit(1)).alias("dropped")))
-    span = present.agg(F.min("crawl_day").alias("lo"), F.max("crawl_day").alias("hi"))
+    days = _union([read_feed(spark, base, s).select("crawl_day") for s in SOURCES])
+    span = days.agg(F.min("crawl_day").alias("lo"), F.max("crawl_day").alias("hi"))
     # One row per shop and calendar day after the first: a few hundred rows at most.
     grid = (span.filter(F.col("hi") > F.col("lo"))
             .select(F.explode(F.sequence(F.date_add("lo", 1), "hi")).alias("crawl_day"))

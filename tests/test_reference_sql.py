@@ -8,9 +8,11 @@ import duckdb
 import pandas as pd
 import pytest
 
-from shopfuse.plans import comments, listings, rentals, served
+from shopfuse.plans import cleaning, comments, listings, rentals, served
 
 CASES = {
+    **{f"clean_{s}": (getattr(cleaning, f"clean_{s}"), getattr(cleaning, f"CLEAN_{s.upper()}_SQL"))
+       for s in ["laptop88", "phucanh", "techcare", "trungtran", "thinkpro", "tgdd"]},
     "rental_districts": (rentals.rental_districts, rentals.RENTAL_DISTRICTS_SQL),
     "rental_reposts": (rentals.rental_reposts, rentals.RENTAL_REPOSTS_SQL),
     "catalog_spec_mix": (served.catalog_spec_mix, served.CATALOG_SPEC_MIX_SQL),
@@ -34,10 +36,12 @@ def _normal(df: pd.DataFrame) -> list:
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, data_dir, name, scale):
     base = os.path.join(data_dir, scale)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {scale} tables")
     job, sql = CASES[name]
     got = job(spark, base).toPandas()
     con = duckdb.connect()
