@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopfuse.plans.catalog import conform_listings, fuse_records
 from shopfuse.plans.cleaning import clean_all, rejected_rows
+from shopfuse.session import ship_package
 from shopfuse.sources.feeds import (FEED_COLUMNS, SOURCE_RANK, SOURCES, TITLE_COLUMN,
                                     drop_copies, read_feed)
 
@@ -61,7 +62,9 @@ def land_feeds(spark: SparkSession, base: str, landed_path: str, archive_path: s
         rows.write.mode("overwrite").partitionBy("crawl_day").parquet(f"{landed_path}/source={s}")
         if archive_path:
             (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("crawl_day").option("header", False).csv(f"{archive_path}/source={s}"))
+             .partitionBy("crawl_day").option("header", False).option("escape", '"')
+             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+             .csv(f"{archive_path}/source={s}"))
 
 
 # ---------------------------------------------------------------- profiling
@@ -107,6 +110,13 @@ def rejected_listings(spark: SparkSession, base: str) -> DataFrame:
     return _union([rejected_rows(read_feed(spark, base, s), s) for s in SOURCES])
 
 
+def write_quarantine(rejected: DataFrame, path: str) -> None:
+    """Store rejected rows as a quarantine table, one folder per source and crawl day."""
+    (rejected.sortWithinPartitions("source", "crawl_day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source", "crawl_day").parquet(path))
+
+
 def _cleaned_all(spark: SparkSession, base: str) -> DataFrame:
     """All six cleaned snapshots with their title, key specs and price."""
     parts = []
@@ -334,6 +344,7 @@ def approx_heavy_products(spark: SparkSession, base: str, counters: int = 2000,
     is reported when its estimate reaches ``share - slack`` of the shop's rows.
     Only the summaries are shuffled, never one row per distinct title.
     """
+    ship_package(spark)
     cleaned = _cleaned_all(spark, base)
     totals = cleaned.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
     titled = cleaned.filter(F.col("title").isNotNull()).select("source", "title")
