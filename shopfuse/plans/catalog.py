@@ -144,3 +144,27 @@ def parse_served_offers(c: Column) -> Column:
 def integer_members(arr: Column) -> Column:
     """Members of a text array that are JSON integers, as bigint."""
     return F.transform(F.filter(arr, lambda x: x.rlike(r"\A-?[0-9]+\z")), lambda x: x.try_cast("bigint"))
+
+
+# Reference SQL (DuckDB dialect) for the mediated listings: the six cleaning
+# queries mapped onto the shared columns.
+def _conform_sql() -> str:
+    from shopfuse.plans import cleaning
+    parts = []
+    for rank, s in enumerate(SOURCES):
+        sql = getattr(cleaning, f"CLEAN_{s.upper()}_SQL")
+        have = set(cleaning.RECIPES[s].output)
+        named = {MEDIATED_ALIASES.get(c, c): c for c in have}
+        cols = [f"'{s}' AS source", "row_id", "crawl_day", f"{rank} AS source_rank"]
+        for m in MEDIATED_COLUMNS[4:]:
+            if m == "price":
+                cols.append("CASE WHEN regexp_full_match(price, '[0-9]+') THEN TRY_CAST(price AS BIGINT) END AS price")
+            elif m in named:
+                cols.append(f"nullif({named[m]}, '') AS {m}")
+            else:
+                cols.append(f"CAST(NULL AS VARCHAR) AS {m}")
+        parts.append(f"SELECT {', '.join(cols)} FROM ({sql}) AS c")
+    return "\nUNION ALL\n".join(parts)
+
+
+CONFORM_LISTINGS_SQL = _conform_sql()

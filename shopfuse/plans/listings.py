@@ -376,3 +376,44 @@ REJECTED_LISTINGS_SQL = "\nUNION ALL".join(
   FROM feed_{s}
   WHERE price IS NULL OR contains(price, '{"Liên Hệ" if s == "laptop88" else "Liên hệ"}')"""
     for s in SOURCES) + "\n"
+
+
+# Reference SQL (DuckDB dialect) for price reports over the mediated listings.
+def _over_listings(body: str) -> str:
+    from shopfuse.plans.catalog import CONFORM_LISTINGS_SQL
+    return f"WITH listings AS (\n{CONFORM_LISTINGS_SQL}\n)\n{body}"
+
+
+SHOP_PRICE_QUANTILES_SQL = _over_listings("""
+, ranked AS (
+  SELECT source, crawl_day, price,
+         row_number() OVER (PARTITION BY source, crawl_day ORDER BY price) AS k,
+         count(*) OVER (PARTITION BY source, crawl_day) AS n
+  FROM listings WHERE price IS NOT NULL
+)
+SELECT source, crawl_day, max(n) AS listings,
+       min(price) FILTER (WHERE k * 100 >= n * 25) AS p25,
+       min(price) FILTER (WHERE k * 100 >= n * 50) AS p50,
+       min(price) FILTER (WHERE k * 100 >= n * 75) AS p75,
+       min(price) FILTER (WHERE k * 100 >= n * 90) AS p90
+FROM ranked GROUP BY source, crawl_day
+""")
+
+DAILY_PRICE_HISTORY_SQL = _over_listings("""
+SELECT source, link, crawl_day, min(price) AS min_price, max(price) AS max_price, count(*) AS listings
+FROM listings WHERE link IS NOT NULL AND price IS NOT NULL
+GROUP BY source, link, crawl_day
+""")
+
+PRICE_CHANGES_SQL = _over_listings("""
+, days AS (
+  SELECT source, link, crawl_day, min(price) AS price
+  FROM listings WHERE link IS NOT NULL AND price IS NOT NULL GROUP BY ALL
+), prev AS (
+  SELECT *, lag(crawl_day) OVER w AS prev_day, lag(price) OVER w AS prev_price
+  FROM days WINDOW w AS (PARTITION BY source, link ORDER BY crawl_day)
+)
+SELECT source, link, crawl_day, prev_day, prev_price, price,
+       100.0 * (price - prev_price) / prev_price AS change_pct
+FROM prev WHERE prev_day IS NOT NULL AND price <> prev_price
+""")

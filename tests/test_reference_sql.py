@@ -8,11 +8,15 @@ import duckdb
 import pandas as pd
 import pytest
 
-from shopfuse.plans import cleaning, comments, listings, rentals, served
+from shopfuse.plans import catalog, cleaning, comments, listings, rentals, served
 
 CASES = {
     **{f"clean_{s}": (getattr(cleaning, f"clean_{s}"), getattr(cleaning, f"CLEAN_{s.upper()}_SQL"))
        for s in ["laptop88", "phucanh", "techcare", "trungtran", "thinkpro", "tgdd"]},
+    "conform_listings": (catalog.conform_listings, catalog.CONFORM_LISTINGS_SQL),
+    "shop_price_quantiles": (listings.shop_price_quantiles, listings.SHOP_PRICE_QUANTILES_SQL),
+    "daily_price_history": (listings.daily_price_history, listings.DAILY_PRICE_HISTORY_SQL),
+    "price_changes": (listings.price_changes, listings.PRICE_CHANGES_SQL),
     "rental_districts": (rentals.rental_districts, rentals.RENTAL_DISTRICTS_SQL),
     "rental_reposts": (rentals.rental_reposts, rentals.RENTAL_REPOSTS_SQL),
     "catalog_spec_mix": (served.catalog_spec_mix, served.CATALOG_SPEC_MIX_SQL),
@@ -24,7 +28,7 @@ CASES = {
 
 def _normal(df: pd.DataFrame) -> list:
     def cell(v):
-        if v is None or (isinstance(v, float) and math.isnan(v)):
+        if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
             return None
         if hasattr(v, "isoformat"):
             v = pd.Timestamp(v)
