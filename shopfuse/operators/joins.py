@@ -14,22 +14,42 @@ from pyspark.sql import functions as F
 
 
 DEFAULT_BROADCAST_ROWS = 200_000
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 DEFAULT_SALT_BUCKETS = 32
 
 
+def stored_size(df: DataFrame) -> int | None:
+    """Bytes of ``df`` when it is a plain scan of stored files, else None.
+
+    For a scan the optimizer's size comes from the files themselves, so it is
+    a real bound, not a guess; for any other plan it is not used.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan()
+    node = plan
+    while node.nodeName() in ("Project", "Filter") and node.children().size() == 1:
+        node = node.children().apply(0)
+    if node.children().size() != 0 or "Relation" not in node.nodeName():
+        return None
+    return int(str(plan.stats().sizeInBytes()))
+
+
 def lookup_join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str = "left",
                 salt: Column | None = None, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                 salt_buckets: int = DEFAULT_SALT_BUCKETS, known_rows: int | None = None) -> DataFrame:
     """Join ``fact`` to ``dim`` (unique on ``keys``) without a hot-key task.
 
-    ``dim`` is persisted and counted once (unless the caller already knows an
-    upper bound of its rows, ``known_rows``); it is broadcast when it has at
-    most ``max_broadcast_rows`` rows. Otherwise ``fact`` rows get
+    A ``dim`` that is a stored table small on disk is broadcast at once.
+    Otherwise it is persisted and counted once (unless the caller already
+    knows an upper bound of its rows, ``known_rows``); it is broadcast when it
+    has at most ``max_broadcast_rows`` rows. Otherwise ``fact`` rows get
     a deterministic salt (a hash of ``salt``, by default of all fact columns) and
     each ``dim`` row is replicated once per salt bucket.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports left and inner joins")
+    stored = stored_size(dim) if known_rows is None else None
+    if stored is not None and stored <= DEFAULT_BROADCAST_BYTES:
+        return fact.join(F.broadcast(dim), keys, how)
     if known_rows is None:
         dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
         rows = dim.count()

@@ -136,6 +136,12 @@ def product_clusters(spark: SparkSession, base: str, threshold: float = DEFAULT_
                       F.col("label.row_id").alias("cluster_row_id"), "members")
 
 
+def _min_hash(seed: int):
+    """The least hash of a token set under the hash function numbered ``seed``."""
+    salt = F.lit(seed)
+    return F.array_min(F.transform("t", lambda x: F.xxhash64(x, salt)))
+
+
 def approx_similar_listings(spark: SparkSession, base: str, bands: int = 20, rows_per_band: int = 5,
                             threshold: float = 0.6) -> DataFrame:
     """Cross-shop pairs of near-identical listings found by MinHash banding.
@@ -153,8 +159,7 @@ def approx_similar_listings(spark: SparkSession, base: str, bands: int = 20, row
     sigs = toks.groupBy("crawl_day", "source_rank", "t").agg(F.min("row_id").alias("rep"))
     members = lookup_join(toks, sigs, ["crawl_day", "source_rank", "t"], how="inner",
                           salt=F.xxhash64("row_id")).select("crawl_day", "source_rank", "rep", "row_id")
-    hashes = [F.array_min(F.transform("t", lambda x, i=i: F.xxhash64(x, F.lit(i))))
-              for i in range(bands * rows_per_band)]
+    hashes = [_min_hash(i) for i in range(bands * rows_per_band)]
     band_keys = F.array(*[F.xxhash64(*hashes[b * rows_per_band:(b + 1) * rows_per_band]) for b in range(bands)])
     keyed = sigs.filter(F.size("t") > 0).withColumn("bk", band_keys)
 
