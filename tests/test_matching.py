@@ -51,7 +51,8 @@ def _rows(rng, n, start):
     rows = []
     for i in range(n):
         m = rng.choice(models)
-        rows.append({"row_id": start + i, "product": rng.choice([m, m + " 2023", None, m.upper()]),
+        # "16gb" in a title must not count as the ram token: tokens are tagged by field.
+        rows.append({"row_id": start + i, "product": rng.choice([m, m + " 2023", None, m.upper(), m + " 16GB"]),
                      "cpu": rng.choice(["i5 1135G7", "i7 1165G7", None]), "ram": rng.choice(["8GB", "16GB"]),
                      "storage": rng.choice(["512GB SSD", "1TB SSD", None]), "graphics": None,
                      "screen": rng.choice(["14 inch", None])})
@@ -93,3 +94,29 @@ def test_components_equal_union_find(spark):
     e = spark.createDataFrame([(1, a, b) for a, b in edges], "s int, a int, b int")
     got = {r.v: r.label for r in connected_components(vertices, e, ["s"]).collect()}
     assert got == expected
+
+
+def test_minhash_pairs_are_exact_and_recall_high(spark, data_dir):
+    import os
+    from itertools import combinations
+    from shopfuse.plans.catalog import conform_listings
+    from shopfuse.plans.matching import approx_similar_listings
+    base = os.path.join(data_dir, "sf0.001")
+    listings = conform_listings(spark, base).toPandas()
+    by_day = {}
+    for r in listings.to_dict("records"):
+        by_day.setdefault(r["crawl_day"], []).append((r["source_rank"], r["source"], r["row_id"], _tokens(r)))
+    exact = {}
+    for day, rows in by_day.items():
+        for a, b in combinations(sorted(rows, key=lambda x: (x[0], x[2])), 2):
+            if a[0] == b[0] or not (a[3] | b[3]):
+                continue
+            j = len(a[3] & b[3]) / len(a[3] | b[3])
+            if j >= 0.6:
+                exact[(day, a[1], a[2], b[1], b[2])] = j
+    got = {(r.crawl_day, r.left_source, r.left_row_id, r.right_source, r.right_row_id): r.similarity
+           for r in approx_similar_listings(spark, base).collect()}
+    assert set(got) <= set(exact)
+    assert all(abs(got[k] - exact[k]) < 1e-12 for k in got)
+    strong = [k for k, v in exact.items() if v >= 0.8]
+    assert strong and sum(k in got for k in strong) >= 0.9 * len(strong)
