@@ -61,8 +61,12 @@ def relabel(rows: DataFrame, matches: DataFrame, group_col: str = "product_group
     keyed = rows.select("crawl_day", F.struct("source_rank", "row_id").alias("k"), "product", group_col)
     lefts = keyed.select("crawl_day", F.col("k").alias("left"), F.col(group_col).alias("_lgroup"))
     rights = keyed.select("crawl_day", F.col("k").alias("right"), F.col("product").alias("_rproduct"))
-    accepted = (matches.filter(F.col("right").isNotNull()).select("crawl_day", "left", "right")
-                .join(lefts, ["crawl_day", "left"]).join(rights, ["crawl_day", "right"])
+    accepted = matches.filter(F.col("right").isNotNull()).select("crawl_day", "left", "right")
+    # Many matches may point at one popular right row: keyed lookups, salted if large.
+    accepted = lookup_join(accepted, lefts, ["crawl_day", "left"], how="inner",
+                           salt=F.xxhash64(F.col("left").cast("string")))
+    accepted = (lookup_join(accepted, rights, ["crawl_day", "right"], how="inner",
+                            salt=F.xxhash64(F.col("left").cast("string")))
                 .filter(F.col("_lgroup").isNotNull() & F.col("_rproduct").isNotNull()))
     new_labels = accepted.groupBy("crawl_day", F.col("_rproduct").alias("product")).agg(
         F.max_by("_lgroup", "left").alias("_new"))
