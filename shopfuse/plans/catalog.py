@@ -146,7 +146,7 @@ def integer_members(arr: Column) -> Column:
     return F.transform(F.filter(arr, lambda x: x.rlike(r"\A-?[0-9]+\z")), lambda x: x.try_cast("bigint"))
 
 
-# Reference SQL (DuckDB dialect) for the mediated listings: the six cleaning
+# The same result as one SQL statement (DuckDB dialect) for the mediated listings: the six cleaning
 # queries mapped onto the shared columns.
 def _conform_sql() -> str:
     from shopfuse.plans import cleaning

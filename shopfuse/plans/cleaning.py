@@ -267,10 +267,10 @@ def clean_tgdd(spark: SparkSession, base: str) -> DataFrame:
     return clean_source(spark, base, "tgdd")
 
 
-# Reference SQL (DuckDB dialect) for the six cleaning jobs; tests compare each
+# The same result as one SQL statement (DuckDB dialect) for the six cleaning jobs; tests compare each
 # job with it. Per shop: the rewrites, then the residue tail on every column,
 # then the per-day mode fill (null counted as a value, ties to the smallest).
-def _reference_sql(source: str, rewrites: dict, marker: str, label_separator: bool = False) -> str:
+def _cleaning_sql(source: str, rewrites: dict, marker: str, label_separator: bool = False) -> str:
     cols = list(RECIPES[source].output)
     ruled = ", ".join(f"{rewrites.get(c, c)} AS {c}" for c in cols)
     tail = "regexp_replace({c}, '^\\n|\"', '', 'g')"
@@ -308,13 +308,13 @@ SELECT row_id, crawl_day, {filled} FROM tailed t
 _GRAPHICS = "regexp_replace(graphics, 'Đồ họa | cho Bộ xử lý Intel', '', 'g')"
 _INCH = "regexp_replace(display, '\"|″|”', ' inch', 'g')"
 
-CLEAN_LAPTOP88_SQL = _reference_sql("laptop88", {
+CLEAN_LAPTOP88_SQL = _cleaning_sql("laptop88", {
     "price": "translate(price, '.đ', '')",
     "display": "replace(regexp_replace(display, '''''|\"\"', ' inch', 'g'), 'I', 'i')",
     "name": "split_part(split_part(regexp_replace(name, '\\[.*?\\]', '', 'g'), '|', 1), '-', 1)",
 }, CONTACT_MARKER_UPPER)
 
-CLEAN_PHUCANH_SQL = _reference_sql("phucanh", {
+CLEAN_PHUCANH_SQL = _cleaning_sql("phucanh", {
     "graphics": _GRAPHICS,
     "price": "translate(price, ',.₫', '')",
     "weight": "regexp_replace(weight, 'kg|KG', '', 'g')",
@@ -325,13 +325,13 @@ CLEAN_PHUCANH_SQL = _reference_sql("phucanh", {
     "storage": "concat_ws(' ', replace(storage, ' GB', 'GB'), storage_type, storage_drive)",
 }, CONTACT_MARKER, label_separator=True)
 
-CLEAN_TECHCARE_SQL = _reference_sql("techcare", {
+CLEAN_TECHCARE_SQL = _cleaning_sql("techcare", {
     "price": "translate(price, '.đ', '')",
     "ram": "replace(ram, ' GB', 'GB')",
     "storage": "replace(storage, ' GB', 'GB')",
 }, CONTACT_MARKER)
 
-CLEAN_TRUNGTRAN_SQL = _reference_sql("trungtran", {
+CLEAN_TRUNGTRAN_SQL = _cleaning_sql("trungtran", {
     "cpu": "translate(cpu, '®™', '')",
     "graphics": _GRAPHICS,
     "price": "translate(price, '.đ', '')",
@@ -342,14 +342,14 @@ CLEAN_TRUNGTRAN_SQL = _reference_sql("trungtran", {
     "display": _INCH,
 }, CONTACT_MARKER)
 
-CLEAN_THINKPRO_SQL = _reference_sql("thinkpro", {
+CLEAN_THINKPRO_SQL = _cleaning_sql("thinkpro", {
     "price": "translate(price, '.đ', '')",
     "ram": "replace(ram, ' GB', 'GB')",
     "storage": "replace(storage, ' GB', 'GB')",
     "screen": "replace(screen, 'inches', ' inch')",
 }, CONTACT_MARKER)
 
-CLEAN_TGDD_SQL = _reference_sql("tgdd", {
+CLEAN_TGDD_SQL = _cleaning_sql("tgdd", {
     "price": "translate(price, '.đ', '')",
     "ram": "replace(ram, ' GB', 'GB')",
     "storage": "replace(storage, ' GB', 'GB')",

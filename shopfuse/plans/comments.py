@@ -37,7 +37,7 @@ def comment_activity(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("comments"), F.count_distinct("user").alias("users"))
 
 
-# Reference SQL (DuckDB dialect) for the monthly activity report.
+# The same result as one SQL statement (DuckDB dialect) for the monthly activity report.
 COMMENT_ACTIVITY_SQL = """
 WITH cleaned AS (
   SELECT nullif(trim("user", E' \\t\\n'), '') AS u,

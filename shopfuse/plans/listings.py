@@ -355,7 +355,7 @@ def approx_heavy_products(spark: SparkSession, base: str, counters: int = 2000,
             .select("source", "title", "rows_estimate"))
 
 
-# Reference SQL (DuckDB dialect) for the landing report; tests compare
+# The same result as one SQL statement (DuckDB dialect) for the landing report; tests compare
 # ``land_feed_snapshots`` with it over the same tables.
 def _landing_sql(source: str) -> str:
     return f"""
@@ -378,7 +378,7 @@ REJECTED_LISTINGS_SQL = "\nUNION ALL".join(
     for s in SOURCES) + "\n"
 
 
-# Reference SQL (DuckDB dialect) for price reports over the mediated listings.
+# The same result as one SQL statement (DuckDB dialect) for price reports over the mediated listings.
 def _over_listings(body: str) -> str:
     from shopfuse.plans.catalog import CONFORM_LISTINGS_SQL
     return f"WITH listings AS (\n{CONFORM_LISTINGS_SQL}\n)\n{body}"

@@ -227,7 +227,7 @@ def rent_model(spark: SparkSession, base: str, model_path: str | None = None) ->
                          F.exp("prediction").alias("predicted_rent"))
 
 
-# Reference SQL (DuckDB dialect) for reports that SQL states directly; tests
+# The same result as one SQL statement (DuckDB dialect) for reports that SQL states directly; tests
 # compare the jobs above with it over the same tables.
 RENTAL_DISTRICTS_SQL = """
 WITH pieces AS (

@@ -199,7 +199,7 @@ def publish_listings_tgdd(spark: SparkSession, base: str) -> DataFrame:
     return publish_listings(spark, base, "tgdd")
 
 
-# Reference SQL (DuckDB dialect) for the served-catalog assortment report.
+# The same result as one SQL statement (DuckDB dialect) for the served-catalog assortment report.
 CATALOG_SPEC_MIX_SQL = """
 SELECT brand, ram, storage, count(*) AS products
 FROM catalog_served

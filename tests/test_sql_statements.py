@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL, run by DuckDB over the same tables."""
+"""Jobs compared with SQL statements of the same results, run by DuckDB over the same tables."""
 
 import glob
 import math
@@ -42,7 +42,7 @@ def _normal(df: pd.DataFrame) -> list:
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, name, scale):
+def test_matches_sql_statement(spark, data_dir, name, scale):
     base = os.path.join(data_dir, scale)
     if not os.path.isdir(base):
         pytest.skip(f"no {scale} tables")
