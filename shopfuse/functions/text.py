@@ -61,8 +61,3 @@ def blank_to_null(c: Column) -> Column:
 def digits_to_bigint(c: Column) -> Column:
     """A text of one or more ASCII digits as a bigint, else null (also on overflow)."""
     return F.when(c.rlike(r"\A[0-9]+\z"), c.try_cast("bigint"))
-
-
-def tokens(c: Column) -> Column:
-    """Lower-cased maximal runs of Unicode letters or digits."""
-    return F.regexp_extract_all(F.lower(c), F.lit(r"[\p{L}\p{N}]+"), 0)

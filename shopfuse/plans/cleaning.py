@@ -9,7 +9,7 @@ scraping residue and nulls are filled with the day's most frequent value.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,7 +45,6 @@ class Recipe:
     rules: tuple
     output: tuple
     label_separator: bool = False
-    dropped: tuple = field(default_factory=tuple)
 
 
 def _apply(rule: Rule, exprs: dict[str, Column], raw: dict[str, Column]) -> Column:

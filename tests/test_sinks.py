@@ -52,3 +52,15 @@ def test_landing_and_quarantine(spark, data_dir, tmp_path):
     q = str(tmp_path / "quarantine")
     write_quarantine(rejected, q)
     assert spark.read.parquet(q).count() == rejected.count()
+
+
+def test_day_by_day_publish_equals_set_based_and_replays(spark, data_dir, tmp_path):
+    from shopfuse.plans.served import listing_table, publish_listing_days, publish_listings
+    base = os.path.join(data_dir, "sf0.001")
+    path = str(tmp_path / "served_thinkpro")
+    applied = publish_listing_days(spark, base, "thinkpro", path)
+    assert applied
+    table = listing_table(spark, path, "thinkpro").read()
+    want = publish_listings(spark, base, "thinkpro")
+    assert {tuple(r) for r in table.collect()} == {tuple(r) for r in want.select(*table.columns).collect()}
+    assert publish_listing_days(spark, base, "thinkpro", path) == []
