@@ -70,3 +70,21 @@ def impute_mode(df: DataFrame, cols: list[str], group_cols: list[str],
     """
     modes = mode_maps(value_counts(df, cols, group_cols), group_cols)
     return fill_from_modes(df, modes, cols, group_cols, salt)
+
+
+def impute_constant(df: DataFrame, value: str, cols: list[str] | None = None) -> DataFrame:
+    """Fill nulls of string columns (all by default) with a constant."""
+    cols = cols or [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    return df.fillna(value, subset=cols)
+
+
+def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """The value domain of each column: one row per (column_name, value), values as text."""
+    long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
+        ids=[], values=cols, variableColumnName="column_name", valueColumnName="value")
+    return long.distinct()
+
+
+def preview(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
+    """The first ``n`` rows in a stated order (a top-n, not a sample)."""
+    return df.orderBy(*order_by).limit(n)
