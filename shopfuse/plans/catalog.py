@@ -119,10 +119,10 @@ def originals_json(c: Column) -> Column:
     return F.when(c.isNull(), F.lit(None)).otherwise(F.to_json(ordered))
 
 
-def export_catalog(catalog: DataFrame, path: str) -> None:
+def export_catalog(catalog: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the catalog as headed CSV with offers flattened to JSON text."""
     (catalog.withColumn("originals", originals_json(F.col("originals")))
-     .write.mode("overwrite").option("header", True).option("escape", '"')
+     .write.mode(mode).option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 

@@ -225,15 +225,17 @@ def clean_all(spark: SparkSession, base: str, sources: list[str] | None = None)
     return clean_feeds({s: read_feed(spark, base, s) for s in (sources or SOURCES)})
 
 
-def write_cleaned(df: DataFrame, path: str, source: str) -> None:
+def write_cleaned(df: DataFrame, path: str, source: str, mode: str = "errorifexists") -> None:
     """Store cleaned snapshots as Parquet, one folder per source and crawl day.
 
     Rows are only sorted within their tasks, so a large day is written by many
-    tasks in parallel rather than gathered into one.
+    tasks in parallel rather than gathered into one. An existing folder is an
+    error unless ``mode="overwrite"``, which replaces only the days written.
     """
     (df.withColumn("source", F.lit(source))
        .sortWithinPartitions("crawl_day")
-       .write.mode("overwrite").partitionBy("source", "crawl_day").parquet(path))
+       .write.mode(mode).option("partitionOverwriteMode", "dynamic")
+       .partitionBy("source", "crawl_day").parquet(path))
 
 
 def clean_laptop88(spark: SparkSession, base: str) -> DataFrame:

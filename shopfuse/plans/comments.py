@@ -25,9 +25,9 @@ def clean_comments(spark: SparkSession, base: str) -> DataFrame:
     return clean_comment_rows(read_table(spark, base, "review_comments"))
 
 
-def export_comments(df: DataFrame, path: str) -> None:
+def export_comments(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write records as a UTF-8 JSON feed that keeps null fields."""
-    df.write.mode("overwrite").option("ignoreNullFields", False).option("encoding", "UTF-8").json(path)
+    df.write.mode(mode).option("ignoreNullFields", False).option("encoding", "UTF-8").json(path)
 
 
 def comment_activity(spark: SparkSession, base: str) -> DataFrame:

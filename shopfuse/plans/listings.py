@@ -51,17 +51,20 @@ def land_feed_snapshots(spark: SparkSession, base: str) -> DataFrame:
     return _union(parts)
 
 
-def land_feeds(spark: SparkSession, base: str, landed_path: str, archive_path: str | None = None) -> None:
+def land_feeds(spark: SparkSession, base: str, landed_path: str, archive_path: str | None = None,
+               mode: str = "errorifexists") -> None:
     """Write de-duplicated feed rows by source and crawl day, columns unchanged.
 
     With ``archive_path`` each source also gets a headerless raw CSV copy per
-    crawl day, overwriting an earlier copy of that day only.
+    crawl day. Existing folders are an error unless ``mode="overwrite"``, which
+    replaces the copies of the days written and no others.
     """
     for s in SOURCES:
         rows = drop_copies(read_feed(spark, base, s)).sortWithinPartitions("crawl_day")
-        rows.write.mode("overwrite").partitionBy("crawl_day").parquet(f"{landed_path}/source={s}")
+        (rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+         .partitionBy("crawl_day").parquet(f"{landed_path}/source={s}"))
         if archive_path:
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
              .partitionBy("crawl_day").option("header", False).option("escape", '"')
              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
              .csv(f"{archive_path}/source={s}"))
@@ -110,10 +113,10 @@ def rejected_listings(spark: SparkSession, base: str) -> DataFrame:
     return _union([rejected_rows(read_feed(spark, base, s), s) for s in SOURCES])
 
 
-def write_quarantine(rejected: DataFrame, path: str) -> None:
+def write_quarantine(rejected: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store rejected rows as a quarantine table, one folder per source and crawl day."""
     (rejected.sortWithinPartitions("source", "crawl_day")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy("source", "crawl_day").parquet(path))
 
 

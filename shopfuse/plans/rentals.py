@@ -206,10 +206,10 @@ def train_rent_model(train: DataFrame, seed: int = 7):
 def save_rent_model(model, path: str) -> None:
     """Store the fitted pipeline with its feature list."""
     import json
-    model.write().overwrite().save(f"{path}/model")
+    model.write().save(f"{path}/model")
     spark = SparkSession.getActiveSession()
     features = {"numeric": MODEL_NUMERIC + AMENITIES, "categorical": MODEL_CATEGORICAL, "label": "log(rent)"}
-    spark.createDataFrame([(json.dumps(features),)], "features string").write.mode("overwrite").text(f"{path}/features")
+    spark.createDataFrame([(json.dumps(features),)], "features string").write.text(f"{path}/features")
 
 
 def rent_model(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
