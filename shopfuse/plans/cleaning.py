@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shopfuse.functions import text as tx
 from shopfuse.operators.impute import fill_from_modes, impute_mode, mode_maps, value_counts
+from shopfuse.session import cut_lineage
 from shopfuse.sources.feeds import SOURCES, TITLE_COLUMN, drop_copies, read_feed
 
 # Price texts containing these markers mean "contact us" (no usable price).
@@ -203,7 +204,10 @@ def clean_feeds(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
     table of fill values keyed by (source, crawl_day), instead of one job per
     shop.
     """
-    ruled = {s: apply_rules(drop_copies(f.filter(priced(f, RECIPES[s].marker))), RECIPES[s])
+    # The de-duplicated, rewritten rows are read twice (fill values, then the
+    # fill itself): they are written once so that neither read repeats the
+    # de-duplication shuffle and the rewrites.
+    ruled = {s: cut_lineage(apply_rules(drop_copies(f.filter(priced(f, RECIPES[s].marker))), RECIPES[s]))
              for s, f in feeds.items()}
     counts = None
     for s, df in ruled.items():
