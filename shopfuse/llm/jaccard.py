@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfuse.llm.aside import set_aside
 from shopfuse.llm.components import components
 from shopfuse.llm.kernels import Packets, scramble, sliced, word_hashes
 from shopfuse.session import cut_lineage, ship_package, table_path
@@ -244,6 +245,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     return whole.join(least, "_c", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 
+def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of near duplicates, the one of smallest ``doc_id``, with its own columns.
+
+    Of rows that share an id one stays. Rows of null id are told apart by their texts and come
+    before all others. Texts without words are duplicates of nothing.
+    """
+    shown, restored = set_aside(docs, "doc_id", "text")
+    by_text = F.lit(-2 ** 62) - F.abs(F.xxhash64("text") % 2 ** 61)
+    named = shown.withColumn("doc_id", F.coalesce("doc_id", by_text))
+    first = near_duplicates(named.select("doc_id", "text"), width, percent).filter("doc_id = component_id").select("doc_id").distinct()
+    return restored(named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
+
 def linked_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Components of all documents whose four-word shingles agree to 85 percent."""
     return near_duplicates(spark.read.parquet(table_path(tables, "documents")), width=4, percent=85)

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopfuse.llm.aside import set_aside
 from shopfuse.operators.joins import lookup_join
 from shopfuse.operators.ordering import number_rows
 from shopfuse.session import cut_lineage, table_path
@@ -135,10 +136,11 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, most: float =
     Texts without words and documents of null source take part like others; an empty
     table gives an empty mix.
     """
+    shown, restored = set_aside(docs, "doc_id", "source")
     sized = cut_lineage(docs.select("doc_id", "source", word_count("text").alias("size")))
-    taken = copies(docs, plan_mix(sized, weights, share, most, seed), seed)
+    taken = copies(shown, plan_mix(sized, weights, share, most, seed), seed)
     again = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies")))
-    return taken.filter("copies > 0").withColumn("_copy", again).select(*docs.columns)
+    return restored(taken.filter("copies > 0").withColumn("_copy", again))
 
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:

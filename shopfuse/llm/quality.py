@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfuse.llm.aside import set_aside
 from shopfuse.operators.joins import lookup_join
 from shopfuse.session import cut_lineage, table_path
 
@@ -95,9 +96,6 @@ def judge(docs: DataFrame, columns: list[str] | None = None, min_words: int = 50
     """
     columns = columns or docs.columns
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals"]
-    clash = sorted(set(measures) & set(columns))
-    if clash:
-        raise ValueError(f"documents already have the columns {clash}")
     needed = list(dict.fromkeys([*columns, "lang", "source"]))
     measured = cut_lineage(measure(docs).select(*needed, *measures))
     keyed = measured.select("*", _named("lang").alias("_lang"), _named("source").alias("_source"))
@@ -111,15 +109,9 @@ def judge(docs: DataFrame, columns: list[str] | None = None, min_words: int = 50
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that the rules keep, with their own columns.
-
-    Columns named like a measure are allowed here: they are set aside while judging.
-    """
-    plain = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)])
-    roles = {k: f"c{docs.columns.index(k)}" for k in ("text", "lang", "source")}
-    shown = plain.select("*", *[F.col(v).alias(k) for k, v in roles.items()])
-    kept = judge(shown, plain.columns).filter("kept")
-    return kept.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns)])
+    """The documents that the rules keep, with their own columns."""
+    shown, restored = set_aside(docs, "text", "lang", "source")
+    return restored(judge(shown, [c for c in shown.columns if c.startswith("own_")]).filter("kept"))
 
 
 def rated_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfuse.llm.aside import set_aside
 from shopfuse.llm.kernels import Packets, scramble, sliced
 from shopfuse.session import cut_lineage, ship_package, table_path
 
@@ -345,12 +346,10 @@ def cut_texts(docs: DataFrame, length: int = 100) -> tuple[DataFrame, DataFrame]
 
 def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """The documents with repeated passages cut out of ``text``; other columns and all rows stay."""
-    plain = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)])
-    text = f"c{docs.columns.index('text')}"
-    shown = plain.select("*", F.col(f"c{docs.columns.index('doc_id')}").alias("doc_id"), F.col(text).alias("text"))
+    shown, restored = set_aside(docs, "doc_id", "text")
     named, changed = cut_texts(shown, length)
-    joined = named.join(changed, "name", "left").withColumn(text, F.coalesce("kept", text))
-    return joined.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns)])
+    text = f"own_{docs.columns.index('text')}"
+    return restored(named.join(changed, "name", "left").withColumn(text, F.coalesce("kept", text)))
 
 
 def trimmed_documents(spark: SparkSession, tables: str) -> DataFrame:
