@@ -8,8 +8,9 @@ executor never repeats an earlier stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopfuse.llm import bpe, mixing, quality
+from shopfuse.llm import bpe, jaccard, mixing, quality, suffixes
 from shopfuse.session import cut_lineage, table_path
 
 
@@ -18,6 +19,17 @@ def drop_poor(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return quality.keep_good(docs)
 
 
+def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return jaccard.one_of_each(docs)
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Documents without passages that occur earlier in the corpus."""
+    cut = suffixes.without_repeats(docs)
+    return cut.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in cut.columns else cut
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents as often as the mix takes them, sources weighing 3, 1, 2 in turn."""
     return mixing.mix(docs, [3, 1, 2])
@@ -25,11 +37,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of each document."""
-    return bpe.encode(docs)
+    return bpe.encode(docs.select("doc_id", "source", "text"))
 
 
 STAGES = [
     ("quality rules", drop_poor),
+    ("near duplicates", drop_copies),
+    ("repeated passages", cut_repeats),
     ("source mix", mix_sources),
     ("tokens", tokenize),
 ]
