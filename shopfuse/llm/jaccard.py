@@ -8,8 +8,10 @@ into smaller parts again, all of these but one agree. Every choice of all but on
 a signature, and similar sets share at least one. Candidates are then compared exactly.
 
 Documents with equal sets count as one throughout. To find which documents are connected,
-not every pair is needed: sets that share a signature are first compared with the most common one
-among them, and then only pairs that this left in different components are compared.
+not every pair is needed. A set with too many features that no other set has can be linked with
+nothing and is left out. Sets that share a signature are then compared with the one among
+them that has most in common with others, and after that only pairs that this left in different
+components are compared, unless a parity check of their features shows them unlike.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfuse.llm.aside import set_aside
@@ -28,6 +30,7 @@ from shopfuse.llm.kernels import Packets, scramble, sliced, word_hashes
 from shopfuse.session import cut_lineage, ship_package, table_path
 
 PARTS = 3  # second-level parts, of which one may differ
+PARITIES = 16  # words of 64 parity bits that tell most unlike sets apart
 SPARE = 3  # first-level parts beyond those needed, so that nearly empty ones can be left out
 
 
@@ -101,10 +104,10 @@ def _signed(width: int, percent: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signer, packets, seen = Signer(percent), Packets(buckets), set()
 
-        def sent(rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
-            none = pa.nulls(len(rows), pa.int64())
-            return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), none, none, none,
-                                               pa.array([r[1] for r in rows], pa.binary()), pa.array([r[2] for r in rows], pa.binary())],
+        def sent() -> pa.RecordBatch:
+            rows = packets.batch()
+            none = pa.nulls(rows.num_rows, pa.int64())
+            return pa.RecordBatch.from_arrays([rows.column(0), none, none, none, *rows.columns[1:]],
                                               ["bucket", "doc_id", "n_shingles", "set_id", "keys", "owners"])
 
         for piece, body, at in sliced(batches, 1):
@@ -122,21 +125,19 @@ def _signed(width: int, percent: int, buckets: int):
             yield pa.RecordBatch.from_arrays([bucket, piece.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), none, none],
                                              ["bucket", "doc_id", "n_shingles", "set_id", "keys", "owners"])
             if packets.full():
-                yield sent(packets.take())
-        if rows := packets.take():
-            yield sent(rows)
+                yield sent()
+        yield sent()
 
     return run
 
 
 def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Groups of sets that share a signature, as rows (group, centre, set_id); document rows pass through."""
-    names = ["doc_id", "n_shingles", "set_id", "group", "centre"]
+    """Groups of sets that share a signature, as rows (group, set_id); document rows pass through."""
+    names = ["doc_id", "n_shingles", "set_id", "group"]
     keys, owners = [], []
     for batch in batches:
         rows = batch.filter(batch.column(4).is_null())
-        none = pa.nulls(rows.num_rows, pa.int64())
-        yield pa.RecordBatch.from_arrays([*rows.columns[1:4], none, none], names)
+        yield pa.RecordBatch.from_arrays([*rows.columns[1:4], pa.nulls(rows.num_rows, pa.int64())], names)
         for k, o in zip(batch.column(4), batch.column(5)):
             if k.is_valid:
                 keys.append(np.frombuffer(k.as_buffer(), np.uint64).copy())
@@ -166,18 +167,9 @@ def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chosen = np.zeros(len(starts), bool)
     chosen[first] = True
     chosen &= lengths > 1
-    _, inverse, counts = np.unique(owner, return_inverse=True, return_counts=True)
     keep = np.repeat(chosen, lengths)
-    number = np.repeat(np.arange(len(starts)), lengths)[keep]
-    owner, common = owner[keep], counts[inverse][keep]
-    if not len(owner):
-        return
-    order = np.lexsort((owner, -common, number))
-    number, owner = number[order], owner[order]
-    leads = np.append(True, number[1:] != number[:-1])
-    centre = owner[leads][np.cumsum(leads) - 1]
-    none = pa.nulls(len(owner), pa.int64())
-    yield pa.RecordBatch.from_arrays([none, none, pa.array(owner), pa.array(group[number].astype(np.int64)), pa.array(centre)], names)
+    none = pa.nulls(int(keep.sum()), pa.int64())
+    yield pa.RecordBatch.from_arrays([none, none, pa.array(owner[keep]), pa.array(np.repeat(group, lengths)[keep].astype(np.int64))], names)
 
 
 def _sets(width: int):
@@ -185,12 +177,45 @@ def _sets(width: int):
         for _, body, at in sliced(batches, 0):
             sets = [s for s in shingle_sets(body, at, width) if len(s)]
             names = [int(scramble(np.sum(scramble(s), keepdims=True))[0].astype(np.int64)) for s in sets]
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                                             ["set_id", "features"])
+            # Sets that differ in h features differ in at most h of these bits.
+            bits = [np.packbits(np.bincount((s % np.uint64(64 * PARITIES)).astype(np.int64), minlength=64 * PARITIES) & 1 > 0) for s in sets]
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                                              pa.array([b.view(np.int64) for b in bits], pa.list_(pa.int64()))], ["set_id", "features", "parities"])
 
     return run
 
 
+def _features(buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packets = Packets(buckets)
+        for batch in batches:
+            for name, features in zip(batch.column(0).to_pylist(), batch.column(1)):
+                packets.add(features.values.to_numpy().view(np.uint64), np.full(len(features.values), name, np.int64))
+            if packets.full():
+                yield packets.batch()
+        yield packets.batch()
+
+    return run
+
+
+def _in_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each set, how many features of this bucket another set has too."""
+    parts = [(np.frombuffer(k.as_buffer(), np.uint64).copy(), np.frombuffer(o.as_buffer(), np.int64).copy())
+             for b in batches for k, o in zip(b.column(1), b.column(2))]
+    if parts:
+        key, owner = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(key, kind="stable")
+        same = np.diff(key[order]) == 0
+        ids, counts = np.unique(owner[order][np.append(same, False) | np.append(False, same)], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts)], ["set_id", "n"])
+
+
+def _possible(shared: str, size: Column, other: Column, percent: int) -> Column:
+    """Whether a set can be linked with one of size ``other`` when it has ``shared`` features in common with any."""
+    common = F.least(F.col(shared), other)
+    return common * 100 >= (size + other - common) * percent
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs (``a``, ``b``) whose sets are similar enough."""
     both = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("features").alias("fa")), "a")
@@ -215,26 +240,40 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     signed = texts.mapInArrow(_signed(width, percent, buckets),
                               "bucket int, doc_id bigint, n_shingles bigint, set_id bigint, keys binary, owners binary")
     found = cut_lineage(signed.repartitionById(buckets, "bucket").mapInArrow(
-        _matched, "doc_id bigint, n_shingles bigint, set_id bigint, group bigint, centre bigint"))
-    members = found.filter("centre is not null").select("group", "centre", "set_id")
-    sized = found.filter("centre is null").select("doc_id", "n_shingles", "set_id")
+        _matched, "doc_id bigint, n_shingles bigint, set_id bigint, group bigint"))
+    members = found.filter("group is not null").select("group", "set_id").distinct()
+    sized = found.filter("group is null").select("doc_id", "n_shingles", "set_id")
 
     # One document speaks for each set that takes part in a comparison.
     asked = members.select("set_id").distinct()
     speakers = sized.join(asked, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
     sets = cut_lineage(texts.join(speakers, "doc_id", "left_semi").select("text")
-                       .mapInArrow(_sets(width), "set_id bigint, features array<bigint>").dropDuplicates(["set_id"]))
+                       .mapInArrow(_sets(width), "set_id bigint, features array<bigint>, parities array<bigint>").dropDuplicates(["set_id"]))
+    common = sets.select("set_id", "features").mapInArrow(_features(buckets), Packets.TYPES).repartitionById(buckets, "bucket").mapInArrow(
+        _in_common, "set_id bigint, n bigint").groupBy("set_id").agg(F.sum("n").alias("shared"))
+    rated = members.join(common.join(sets.select("set_id", F.size("features").cast("bigint").alias("size")), "set_id"), "set_id")
+    rated = cut_lineage(rated)
+    centres = rated.groupBy("group").agg(F.min("size").alias("least"), F.min_by(
+        "set_id", F.struct(-F.col("shared") / F.col("size"), F.col("set_id"))).alias("centre"))
+    # No set of the group is smaller than the least, and a larger partner has no more in common.
+    members = cut_lineage(rated.join(centres, "group").filter(
+        _possible("shared", F.col("size"), F.greatest("least", F.least("shared", "size")), percent)))
     star = members.filter("centre <> set_id").select(F.least("centre", "set_id").alias("a"), F.greatest("centre", "set_id").alias("b")).distinct()
     links = cut_lineage(_links(star, sets, percent))
     reached = components(links)
 
     # Sets that still lie apart, though they share a signature, are compared with each other.
-    placed = members.select("group", "set_id").distinct().join(reached.withColumnRenamed("vertex", "set_id"), "set_id", "left").select(
-        "group", "set_id", F.coalesce("component", "set_id").alias("place"))
+    placed = members.join(reached.withColumnRenamed("vertex", "set_id"), "set_id", "left").select(
+        "group", "set_id", "size", "shared", F.coalesce("component", "set_id").alias("place"))
     apart = placed.groupBy("group").agg(F.min("place").alias("x"), F.max("place").alias("y")).filter("x <> y").select("group")
-    open_groups = cut_lineage(placed.join(apart, "group", "left_semi"))
-    left, right = (open_groups.select("group", F.col("set_id").alias(c), F.col("place").alias(f"p{c}")) for c in "ab")
-    rest = left.join(right, "group").filter("a < b and pa <> pb").select("a", "b").distinct().join(star, ["a", "b"], "left_anti")
+    open_groups = cut_lineage(placed.join(apart, "group", "left_semi").join(sets.select("set_id", "parities"), "set_id"))
+    left, right = (open_groups.select("group", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "size", "shared", "place", "parities")]) for side in "ab")
+    unlike = sum((F.bit_count(F.col("parities_a")[i].bitwiseXOR(F.col("parities_b")[i])) for i in range(PARITIES)), F.lit(0))
+    could = (_possible("shared_a", F.col("size_a"), F.col("size_b"), percent) & _possible("shared_b", F.col("size_b"), F.col("size_a"), percent)
+             & (F.col("set_id_a") < F.col("set_id_b")) & (F.col("place_a") != F.col("place_b"))
+             & (unlike * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)))
+    rest = left.join(right.withColumnRenamed("group", "_group"), (F.col("group") == F.col("_group")) & could).select(
+        F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct().join(star, ["a", "b"], "left_anti")
     more = cut_lineage(_links(rest, sets, percent))
     if not more.isEmpty():
         reached = components(links.unionByName(more))

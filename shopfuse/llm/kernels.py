@@ -95,14 +95,14 @@ class Packets:
     def full(self) -> bool:
         return self.size >= self.limit
 
-    def take(self) -> list[tuple[int, bytes, bytes]]:
-        """The collected pairs as (bucket, keys, owners), in order of arrival within a bucket."""
-        if not self.size:
-            return []
-        keys, owners = np.concatenate(self.keys), np.concatenate(self.owners)
+    def batch(self) -> pa.RecordBatch:
+        """The collected pairs as rows (bucket, keys, owners), in order of arrival within a bucket."""
+        keys, owners = (np.concatenate([np.zeros(0, t), *x]) for t, x in ((np.uint64, self.keys), (np.int64, self.owners)))
         self.keys, self.owners, self.size = [], [], 0
         bucket = (keys % np.uint64(self.buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         keys, owners = keys[order], owners[order]
         ends = np.searchsorted(bucket[order], np.arange(self.buckets + 1))
-        return [(b, keys[i:j].tobytes(), owners[i:j].tobytes()) for b, (i, j) in enumerate(zip(ends, ends[1:])) if j > i]
+        rows = [(b, i, j) for b, (i, j) in enumerate(zip(ends, ends[1:])) if j > i]
+        return pa.RecordBatch.from_arrays([pa.array([b for b, _, _ in rows], pa.int32()), *[
+            pa.array([x[i:j].tobytes() for _, i, j in rows], pa.binary()) for x in (keys, owners)]], ["bucket", "keys", "owners"])

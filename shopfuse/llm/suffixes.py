@@ -73,17 +73,12 @@ def _anchor_keys(length: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packets = Packets(buckets)
 
-        def sent() -> Iterator[pa.RecordBatch]:
-            if rows := packets.take():
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
-                                                 ["bucket", "keys", "owners"])
-
         for piece, body, at in sliced(batches, 1):
             *_, text, key = anchors(body, at, length)
             packets.add(key, piece.column(0).to_numpy()[text])
             if packets.full():
-                yield from sent()
-        yield from sent()
+                yield packets.batch()
+        yield packets.batch()
 
     return run
 
