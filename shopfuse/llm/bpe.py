@@ -14,9 +14,9 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
-from os.path import commonprefix
 
 import pyarrow as pa
 import regex
@@ -28,8 +28,10 @@ from shopfuse.session import ship_package, table_path
 #: Contractions, letters, digits, other signs (each with one space before), and spaces.
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+#: The same for texts of ASCII signs only, which the standard library splits faster.
+ASCII_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+"
 CHUNK_CHARS = 2_000_000
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 600_000
 _NEVER = 1 << 40
 
 
@@ -54,8 +56,7 @@ class Codec:
         pairs = [m.split(" ") if isinstance(m, str) else m for m in loaded["model"]["merges"]]
         self.rank = {(ids[a], ids[b]): r for r, (a, b) in enumerate(pairs)}
         self.parts = {ids[a + b]: (ids[a], ids[b], r) for r, (a, b) in reversed(list(enumerate(pairs)))}
-        self.longest = max(map(len, self.id_of))
-        self.words = regex.compile(WORDS)
+        self.words, self.ascii_words = regex.compile(WORDS), re.compile(ASCII_WORDS)
         self.marks = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
         self.edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
         self.apart: dict[tuple[int, int], bool] = {}
@@ -96,27 +97,39 @@ class Codec:
             self.apart[left, right] = kept
         return kept
 
+    def split(self, text: str) -> list[str]:
+        """Words of a text, in the tokenizer's sense: all its signs, in pieces that are encoded apart."""
+        return (self.ascii_words if text.isascii() else self.words).findall(text)
+
     def learn(self, words: set[str]) -> None:
         """Encode words not met before, in trie order."""
-        fresh = sorted((w.encode("utf-8", "surrogatepass"), w) for w in words)
         before, last, sizes = b"", [0], [0]  # of each prefix: the last token and its length
-        id_of, stay_apart, longest = self.id_of, self.stay_apart, self.longest
-        for word, key in fresh:
-            shared = len(commonprefix((before, word)))
+        id_of, stay_apart, apart, known = self.id_of.get, self.stay_apart, self.apart.get, self.known
+        for word, key in sorted([(w.encode("utf-8", "surrogatepass"), w) for w in words]):
+            shared, length = 0, len(word)
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
             del last[shared + 1:], sizes[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                for begin in range(max(0, end - longest), end):
-                    token = id_of.get(word[begin:end])
-                    if token is not None and (not begin or stay_apart(last[begin], token)):
-                        last.append(token)
-                        sizes.append(end - begin)
-                        break
-            tokens, end = [], len(word)
+            for end in range(shared + 1, length + 1):
+                begin = end - 1
+                while True:  # exactly one token fits; it is mostly short
+                    token = id_of(word[begin:end])
+                    if token is not None:
+                        if not begin:
+                            break
+                        fits = apart((last[begin], token))
+                        if fits or fits is None and stay_apart(last[begin], token):
+                            break
+                    begin -= 1
+                last.append(token)
+                sizes.append(end - begin)
+            tokens, end = [], length
             while end:
                 tokens.append(last[end])
                 end -= sizes[end]
-            tokens.reverse()
-            self.known[key] = array("i", tokens).tobytes()
+            known[key] = array("i", tokens[::-1]).tobytes()
             before = word
         if len(self.apart) > 4 * KNOWN_WORDS:
             self.apart.clear()
@@ -128,12 +141,13 @@ class Codec:
             if self.marks and self.marks.search(text):
                 pieces, at = [], 0
                 for mark in self.marks.finditer(text):
-                    pieces += [self.words.findall(text[at:mark.start()]), self.special[mark[0]]]
+                    pieces += [self.split(text[at:mark.start()]), self.special[mark[0]]]
                     at = mark.end()
-                split.append([*pieces, self.words.findall(text[at:])])
+                split.append([*pieces, self.split(text[at:])])
             else:
-                split.append([self.words.findall(text)])
-        distinct = {w for pieces in split for p in pieces if isinstance(p, list) for w in p}
+                split.append([self.split(text)])
+        distinct: set[str] = set()
+        distinct.update(*(p for pieces in split for p in pieces if isinstance(p, list)))
         fresh = distinct - self.known.keys()
         if len(self.known) + len(fresh) > KNOWN_WORDS:
             self.known.clear()
