@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfuse.functions import text as tx
-from shopfuse.plans.cleaning import clean_all
+from shopfuse.plans.cleaning import RECIPES, clean_all
 from shopfuse.sources.feeds import SOURCE_RANK, SOURCES
 
 # Shop column → mediated column, where the names differ.
@@ -55,18 +55,24 @@ def conform(cleaned: DataFrame, source: str, extra: list[str] | None = None) ->
             cols.append(F.lit(SOURCE_RANK[source]).cast("int").alias(name))
         elif name in ("row_id", "crawl_day"):
             cols.append(F.col(name))
-        elif name == "price":
+        elif name == "price" and name in have:
             cols.append(tx.digits_to_bigint(F.col(have["price"])).alias(name))
         elif name in have:
             cols.append(tx.blank_to_null(F.col(have[name])).alias(name))
         else:
-            cols.append(F.lit(None).cast("string").alias(name))
+            cols.append(F.lit(None).cast("bigint" if name == "price" else "string").alias(name))
     return cleaned.select(*cols, *(extra or []))
 
 
-def conform_listings(spark: SparkSession, base: str, sources: list[str] | None = None) -> DataFrame:
-    """Clean and conform every shop's feed table, appended by column name."""
-    cleaned = clean_all(spark, base, sources or SOURCES)
+def conform_listings(spark: SparkSession, base: str, sources: list[str] | None = None,
+                     columns: list[str] | None = None) -> DataFrame:
+    """Clean and conform every shop's feed table, appended by column name.
+
+    With ``columns`` (of the mediated schema) only those are read, cleaned and filled; the rest is null.
+    """
+    sources = sources or SOURCES
+    wanted = None if columns is None else {s: [c for c in RECIPES[s].output if MEDIATED_ALIASES.get(c, c) in columns] for s in sources}
+    cleaned = clean_all(spark, base, sources, wanted)
     parts = [conform(df, s) for s, df in cleaned.items()]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
@@ -127,23 +133,29 @@ def export_catalog(catalog: DataFrame, path: str, mode: str = "errorifexists") -
      .csv(path))
 
 
-# Served catalog: offers arrive as JSON text; prices are read as text first so
-# that a malformed member does not void the whole object.
+# Served catalog: offers arrive as JSON text; members of price arrays keep their JSON type, so
+# that a malformed member does not void the whole object and text is told from numbers.
 SERVED_OFFER_TYPE = T.MapType(T.StringType(), T.StructType([
     T.StructField("link", T.ArrayType(T.StringType())),
-    T.StructField("price", T.ArrayType(T.StringType())),
+    T.StructField("price", T.ArrayType(T.VariantType())),
     T.StructField("status", T.ArrayType(T.StringType())),
 ]))
 
 
 def parse_served_offers(c: Column) -> Column:
-    """Parse served ``originals`` text; anything that is not an object gives null."""
-    return F.from_json(c, SERVED_OFFER_TYPE, {"mode": "PERMISSIVE"})
+    """Parse served ``originals`` text; anything that is not an object of objects gives null.
+
+    The text is parsed as the one member of an array, so that anything after the object is an error.
+    """
+    whole = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(SERVED_OFFER_TYPE),
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    only = F.get(whole, 0)
+    return F.when((F.size(whole) == 1) & ~F.exists(F.map_values(only), lambda v: v.isNull()), only)
 
 
 def integer_members(arr: Column) -> Column:
-    """Members of a text array that are JSON integers, as bigint."""
-    return F.transform(F.filter(arr, lambda x: x.rlike(r"\A-?[0-9]+\z")), lambda x: x.try_cast("bigint"))
+    """Members of an array of JSON values that are integers, as bigint."""
+    return F.transform(F.filter(arr, lambda x: F.schema_of_variant(x) == "BIGINT"), lambda x: x.cast("bigint"))
 
 
 # The same result as one SQL statement (DuckDB dialect) for the mediated listings: the six cleaning

@@ -9,7 +9,7 @@ scraping residue and nulls are filled with the day's most frequent value.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -197,9 +197,11 @@ def clean_source(spark: SparkSession, base: str, source: str) -> DataFrame:
     return clean_snapshot(read_feed(spark, base, source), source)
 
 
-def clean_feeds(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def clean_feeds(feeds: dict[str, DataFrame], columns: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
     """Clean several shops' feeds with one shared pass for their fill values.
 
+    ``columns`` names the output columns wanted of each shop; others are neither read nor filled.
+
     The value counts of all shops run as one aggregation and give one small
     table of fill values keyed by (source, crawl_day), instead of one job per
     shop.
@@ -207,26 +209,29 @@ def clean_feeds(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
     # The de-duplicated, rewritten rows are read twice (fill values, then the
     # fill itself): they are written once so that neither read repeats the
     # de-duplication shuffle and the rewrites.
-    ruled = {s: cut_lineage(apply_rules(drop_copies(f.filter(priced(f, RECIPES[s].marker))), RECIPES[s]))
+    recipes = {s: replace(RECIPES[s], output=tuple(c for c in RECIPES[s].output if columns is None or c in columns[s]))
+               for s in feeds}
+    ruled = {s: cut_lineage(apply_rules(drop_copies(f.filter(priced(f, recipes[s].marker))), recipes[s]))
              for s, f in feeds.items()}
     counts = None
     for s, df in ruled.items():
-        c = value_counts(df.withColumn("source", F.lit(s)), list(RECIPES[s].output), ["source", "crawl_day"])
+        c = value_counts(df.withColumn("source", F.lit(s)), list(recipes[s].output), ["source", "crawl_day"])
         counts = c if counts is None else counts.unionByName(c)
     modes = mode_maps(counts, ["source", "crawl_day"]).persist(StorageLevel.MEMORY_AND_DISK)
     rows = modes.count()
     out = {}
     for s, df in ruled.items():
         filled = fill_from_modes(df.withColumn("source", F.lit(s)), modes.filter(F.col("source") == s),
-                                 list(RECIPES[s].output), ["source", "crawl_day"], salt=F.xxhash64("row_id"),
+                                 list(recipes[s].output), ["source", "crawl_day"], salt=F.xxhash64("row_id"),
                                  known_rows=rows)
         out[s] = filled.drop("source")
     return out
 
 
-def clean_all(spark: SparkSession, base: str, sources: list[str] | None = None) -> dict[str, DataFrame]:
+def clean_all(spark: SparkSession, base: str, sources: list[str] | None = None,
+              columns: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
     """Read and clean the feed tables of several shops (all six by default)."""
-    return clean_feeds({s: read_feed(spark, base, s) for s in (sources or SOURCES)})
+    return clean_feeds({s: read_feed(spark, base, s) for s in (sources or SOURCES)}, columns)
 
 
 def write_cleaned(df: DataFrame, path: str, source: str, mode: str = "errorifexists") -> None:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from shopfuse.plans.catalog import conform_listings, fuse_records
 from shopfuse.plans.cleaning import clean_all, rejected_rows
-from shopfuse.session import ship_package
 from shopfuse.sources.feeds import (FEED_COLUMNS, SOURCE_RANK, SOURCES, TITLE_COLUMN,
                                     drop_copies, read_feed)
 
@@ -123,7 +122,8 @@ def write_quarantine(rejected: DataFrame, path: str, mode: str = "errorifexists"
 def _cleaned_all(spark: SparkSession, base: str) -> DataFrame:
     """All six cleaned snapshots with their title, key specs and price."""
     parts = []
-    for s, c in clean_all(spark, base).items():
+    wanted = {s: [TITLE_COLUMN[s], "cpu", "ram", "storage", "price"] for s in SOURCES}
+    for s, c in clean_all(spark, base, columns=wanted).items():
         parts.append(c.select(F.lit(s).alias("source"), "row_id", "crawl_day",
                               F.col(TITLE_COLUMN[s]).alias("title"), "cpu", "ram", "storage",
                               "price"))
@@ -149,7 +149,7 @@ def shop_price_quantiles(spark: SparkSession, base: str, listings: DataFrame | N
     Rows are first counted per distinct price (a partial aggregation), and
     the running count runs over distinct prices only.
     """
-    listings = listings if listings is not None else conform_listings(spark, base)
+    listings = listings if listings is not None else conform_listings(spark, base, columns=["price"])
     counts = (listings.filter(F.col("price").isNotNull())
               .groupBy("source", "crawl_day", "price").agg(F.count(F.lit(1)).alias("n")))
     w = Window.partitionBy("source", "crawl_day").orderBy("price")
@@ -167,7 +167,7 @@ def shop_price_quantiles(spark: SparkSession, base: str, listings: DataFrame | N
 
 def approx_shop_price_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate price quantiles per shop and day (rank error about 1/accuracy)."""
-    listings = conform_listings(spark, base).filter(F.col("price").isNotNull())
+    listings = conform_listings(spark, base, columns=["price"]).filter(F.col("price").isNotNull())
     q = F.percentile_approx("price", [0.25, 0.5, 0.75, 0.9], accuracy)
     return (listings.groupBy("source", "crawl_day")
             .agg(F.count(F.lit(1)).alias("listings"), q.alias("q"))
@@ -177,7 +177,7 @@ def approx_shop_price_quantiles(spark: SparkSession, base: str, accuracy: int =
 
 def approx_distinct_links(spark: SparkSession, base: str, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct links per shop and day (HyperLogLog++), exact row count."""
-    listings = conform_listings(spark, base).filter(F.col("link").isNotNull())
+    listings = conform_listings(spark, base, columns=["link"]).filter(F.col("link").isNotNull())
     return listings.groupBy("source", "crawl_day").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("link", rsd).alias("links_estimate"))
@@ -185,7 +185,7 @@ def approx_distinct_links(spark: SparkSession, base: str, rsd: float = 0.005) ->
 
 def daily_price_history(spark: SparkSession, base: str) -> DataFrame:
     """Lowest and highest price and number of rows per listing link and day."""
-    listings = conform_listings(spark, base).filter(F.col("link").isNotNull() & F.col("price").isNotNull())
+    listings = conform_listings(spark, base, columns=["link", "price"]).filter(F.col("link").isNotNull() & F.col("price").isNotNull())
     return listings.groupBy("source", "link", "crawl_day").agg(
         F.min("price").alias("min_price"), F.max("price").alias("max_price"),
         F.count(F.lit(1)).alias("listings"))
@@ -205,13 +205,13 @@ def changes_from_day_prices(prices: DataFrame) -> DataFrame:
                               F.lag("price").over(w).alias("prev_price"))
     return (with_prev.filter(F.col("prev_day").isNotNull() & (F.col("price") != F.col("prev_price")))
             .select("source", "link", "crawl_day", "prev_day", "prev_price", "price",
-                    F.try_divide(100 * (F.col("price") - F.col("prev_price")), F.col("prev_price"))
-                    .cast("double").alias("change_pct")))
+                    F.try_divide(100.0 * (F.col("price").cast("double") - F.col("prev_price").cast("double")),
+                                 F.col("prev_price").cast("double")).alias("change_pct")))
 
 
 def price_changes(spark: SparkSession, base: str) -> DataFrame:
     """Every listing whose price changed since the previous day it was seen."""
-    return changes_from_day_prices(day_prices(conform_listings(spark, base)))
+    return changes_from_day_prices(day_prices(conform_listings(spark, base, columns=["link", "price"])))
 
 
 def top_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
@@ -241,7 +241,7 @@ def top_price_drops(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
 
 def listing_churn(spark: SparkSession, base: str) -> DataFrame:
     """Per shop and day: links new, kept, returning and dropped since the day before."""
-    present = (conform_listings(spark, base).filter(F.col("link").isNotNull())
+    present = (conform_listings(spark, base, columns=["link"]).filter(F.col("link").isNotNull())
                .select("source", "link", "crawl_day").distinct())
     w = Window.partitionBy("source", "link").orderBy("crawl_day")
     seen = present.select("source", "crawl_day",
@@ -311,50 +311,25 @@ def shop_price_index(spark: SparkSession, base: str, catalog: DataFrame | None =
               .select("crawl_day", "best", F.explode("e").alias("x")))
     return shared.groupBy(F.col("x.source").alias("source"), "crawl_day").agg(
         F.count(F.lit(1)).alias("products"),
-        F.avg(100 * F.col("x.p") / F.col("best")).alias("index"),
+        F.avg(F.try_divide(100.0 * F.col("x.p").cast("double"), F.col("best").cast("double"))).alias("index"),
         F.count_if(F.col("x.p") == F.col("best")).alias("cheapest"))
 
 
-# ---------------------------------------------------------------- heavy hitters
+# ---------------------------------------------------------------- frequent titles
 
 
-def _misra_gries(k: int):
-    """Per-task frequent-item summary: exact counts, then the (k+1)-th count subtracted."""
-    import pandas as pd
+def approx_heavy_products(spark: SparkSession, base: str, share: float = 0.01) -> DataFrame:
+    """Titles holding at least ``share`` of a shop's cleaned rows, with their number of rows.
 
-    def summarise(batches):
-        frames = [b for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        for source, part in pdf.groupby("source", sort=False):
-            counts = part["title"].value_counts()
-            if len(counts) > k:
-                floor = int(counts.iloc[k])
-                counts = counts.iloc[:k] - floor
-                counts = counts[counts > 0]
-            yield pd.DataFrame({"source": source, "title": counts.index.astype(object),
-                                "est": counts.values.astype("int64")})
-    return summarise
-
-
-def approx_heavy_products(spark: SparkSession, base: str, counters: int = 2000,
-                          share: float = 0.01, slack: float = 0.0005) -> DataFrame:
-    """Titles holding at least ``share`` of a shop's cleaned rows, with estimated counts.
-
-    Each task keeps a Misra-Gries summary of ``counters`` titles per shop;
-    summaries add up with an undercount of at most n/(counters+1), so a title
-    is reported when its estimate reaches ``share - slack`` of the shop's rows.
-    Only the summaries are shuffled, never one row per distinct title.
+    Rows are counted per title within each task before they are shuffled, so the exact count
+    costs no more than an estimate would.
     """
-    ship_package(spark)
-    cleaned = _cleaned_all(spark, base)
-    totals = cleaned.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
-    titled = cleaned.filter(F.col("title").isNotNull()).select("source", "title")
-    summaries = titled.mapInPandas(_misra_gries(counters), "source string, title string, est long")
-    merged = summaries.groupBy("source", "title").agg(F.sum("est").alias("rows_estimate"))
-    return (merged.join(F.broadcast(totals), "source")
-            .filter(F.col("rows_estimate") >= F.col("n") * (share - slack))
+    cleaned = _union([c.select(F.lit(s).alias("source"), F.col(TITLE_COLUMN[s]).alias("title")) for s, c in
+                      clean_all(spark, base, columns={s: [TITLE_COLUMN[s]] for s in SOURCES}).items()])
+    counts = cleaned.groupBy("source", "title").agg(F.count(F.lit(1)).alias("rows_estimate"))
+    totals = counts.groupBy("source").agg(F.sum("rows_estimate").alias("n"))  # one row for each shop
+    return (counts.join(F.broadcast(totals), "source")
+            .filter(F.col("title").isNotNull() & (F.col("rows_estimate") >= F.col("n") * share))
             .select("source", "title", "rows_estimate"))
 
 

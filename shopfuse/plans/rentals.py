@@ -196,8 +196,10 @@ def train_rent_model(train: DataFrame, seed: int = 7):
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in MODEL_CATEGORICAL]
     assembler = VectorAssembler(inputCols=[f"{c}_f" for c in numeric] + [f"{c}_i" for c in MODEL_CATEGORICAL],
                                 outputCol="features", handleInvalid="keep")
+    # Trees need a bin for each value of a category, one for unseen values included.
+    most = max(train.agg(*[F.count_distinct(c) for c in MODEL_CATEGORICAL]).first())
     gbt = GBTRegressor(featuresCol="features", labelCol="log_rent", maxDepth=5, maxIter=60, stepSize=0.1,
-                       maxBins=64, seed=seed)
+                       maxBins=max(64, most + 2), seed=seed)
     prepared = train.withColumn("log_rent", F.log("rent")).select(
         "log_rent", *[F.col(c).cast("double").alias(c) for c in numeric], *MODEL_CATEGORICAL)
     return Pipeline(stages=[imputer, *indexers, assembler, gbt]).fit(prepared)

@@ -17,6 +17,7 @@ from shopfuse.operators.upsert import ServedTable, merge, stage_batch
 from shopfuse.plans.catalog import (ATTRIBUTES, conform_listings, fuse_records, integer_members,
                                     originals_json, parse_served_offers)
 from shopfuse.plans.cleaning import RECIPES, clean_source
+from shopfuse.session import cut_lineage
 from shopfuse.sources.feeds import SOURCES, TITLE_COLUMN, read_feed, read_table
 
 # Columns a key's first row sets and later rows never change.
@@ -98,6 +99,7 @@ def merge_catalog(served: DataFrame, batches: DataFrame) -> DataFrame:
     merged = joined.select(F.coalesce(F.col("t.product_group"), F.col("b.product_group")).alias("product_group"),
                            F.col("t.product_id").alias("product_id"), F.col("b.first_day").alias("first_day"),
                            *values)
+    merged = cut_lineage(merged)  # read twice below, and costly to compute
     known = merged.filter(F.col("product_id").isNotNull())
     fresh = merged.filter(F.col("product_id").isNull()).drop("product_id")
     start = served.agg((F.coalesce(F.max("product_id"), F.lit(0)) + 1).alias("start"))
@@ -133,13 +135,13 @@ def catalog_price_spread(spark: SparkSession, base: str) -> DataFrame:
     values = F.map_values("o")
     prices = F.flatten(F.transform(values, lambda v: F.coalesce(integer_members(v["price"]),
                                                                F.array().cast("array<bigint>"))))
+    low, high = F.col("min_price").cast("double"), F.col("max_price").cast("double")
     shops = F.size(F.filter(values, lambda v: F.coalesce(F.size(v["price"]), F.lit(0)) > 0))
     out = offers.select("product_id", "product_group", shops.cast("int").alias("shops"),
                         F.array_min(prices).alias("min_price"), F.array_max(prices).alias("max_price"))
     return out.filter(F.col("min_price").isNotNull()).select(
         "product_id", "product_group", "shops", "min_price", "max_price",
-        F.when(F.col("min_price") != 0,
-               100 * (F.col("max_price") - F.col("min_price")) / F.col("min_price")).alias("spread_pct"))
+        F.try_divide(100.0 * (high - low), low).alias("spread_pct"))
 
 
 def catalog_spec_mix(spark: SparkSession, base: str) -> DataFrame:
@@ -160,7 +162,7 @@ def latest_crawl_day(spark: SparkSession, base: str) -> DataFrame:
 def stale_catalog_groups(spark: SparkSession, base: str) -> DataFrame:
     """Served products that no shop lists on the latest crawl day, with their last day seen."""
     served = read_table(spark, base, "catalog_served").select("product_id", "product_group")
-    listed = (conform_listings(spark, base).filter(F.col("product").isNotNull())
+    listed = (conform_listings(spark, base, columns=["product"]).filter(F.col("product").isNotNull())
               .select(F.col("product").alias("product_group"), "crawl_day").distinct())
     last_seen = listed.groupBy("product_group").agg(F.max("crawl_day").alias("last_seen"))
     latest = latest_crawl_day(spark, base)
