@@ -198,15 +198,15 @@ def _features(buckets: int):
     return run
 
 
-def _in_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each set, how many features of this bucket another set has too."""
+def _alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each set, how many features of this bucket no other set has."""
     parts = [(np.frombuffer(k.as_buffer(), np.uint64).copy(), np.frombuffer(o.as_buffer(), np.int64).copy())
              for b in batches for k, o in zip(b.column(1), b.column(2))]
     if parts:
         key, owner = (np.concatenate(x) for x in zip(*parts))
         order = np.argsort(key, kind="stable")
         same = np.diff(key[order]) == 0
-        ids, counts = np.unique(owner[order][np.append(same, False) | np.append(False, same)], return_counts=True)
+        ids, counts = np.unique(owner[order][~(np.append(same, False) | np.append(False, same))], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts)], ["set_id", "n"])
 
 
@@ -249,10 +249,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     speakers = sized.join(asked, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
     sets = cut_lineage(texts.join(speakers, "doc_id", "left_semi").select("text")
                        .mapInArrow(_sets(width), "set_id bigint, features array<bigint>, parities array<bigint>").dropDuplicates(["set_id"]))
-    common = sets.select("set_id", "features").mapInArrow(_features(buckets), Packets.TYPES).repartitionById(buckets, "bucket").mapInArrow(
-        _in_common, "set_id bigint, n bigint").groupBy("set_id").agg(F.sum("n").alias("shared"))
-    rated = members.join(common.join(sets.select("set_id", F.size("features").cast("bigint").alias("size")), "set_id"), "set_id")
-    rated = cut_lineage(rated)
+    alone = sets.select("set_id", "features").mapInArrow(_features(buckets), Packets.TYPES).repartitionById(buckets, "bucket").mapInArrow(
+        _alone, "set_id bigint, n bigint").groupBy("set_id").agg(F.sum("n").alias("alone"))
+    size = F.size("features").cast("bigint")
+    rating = sets.join(alone, "set_id", "left").select("set_id", size.alias("size"), (size - F.coalesce("alone", F.lit(0))).alias("shared"))
+    rated = cut_lineage(members.join(rating, "set_id"))
     centres = rated.groupBy("group").agg(F.min("size").alias("least"), F.min_by(
         "set_id", F.struct(-F.col("shared") / F.col("size"), F.col("set_id"))).alias("centre"))
     # No set of the group is smaller than the least, and a larger partner has no more in common.
