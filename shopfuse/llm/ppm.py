@@ -61,9 +61,10 @@ def context_strings(body: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.nd
     padded = np.zeros(len(body) + ORDER * (len(sizes) + 1), np.uint8)
     text = np.repeat(np.arange(len(sizes)), sizes)
     padded[np.arange(len(body)) + ORDER * (text + 1)] = LOWER[body]
-    strings = padded.astype(np.uint64)
+    single = padded.astype(np.uint64)
+    strings = single.copy()
     for i in range(1, ORDER + 1):
-        strings[i:] |= padded[:-i].astype(np.uint64) << np.uint64(8 * i)
+        strings[i:] |= single[:-i] << np.uint64(8 * i)
     text = np.repeat(np.arange(len(sizes)), sizes + 1)
     return strings[np.arange(len(text)) + text * (ORDER - 1) + ORDER], text
 
@@ -72,7 +73,7 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """Distinct keys in order, with their summed counts."""
     if not len(keys):
         return keys, counts
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     return keys[starts], np.add.reduceat(counts, starts)
@@ -245,9 +246,15 @@ def _scored(tokens: int, different: int, ends: int):
                 for piece, part, ends_at in sliced([record], 0):
                     count = piece.num_rows
                     strings, text = context_strings(part, ends_at)
-                    # Sorted strings are looked up in order, which is much faster than at random.
-                    order = np.argsort(strings, kind="stable")
-                    score = np.bincount(text[order], tables[0][1][np.searchsorted(tables[0][0], strings[order])], count)
+                    # Strings are looked up in order, which is much faster than at random. They leave 16 bits
+                    # for the number of their text, so that both are sorted as one integer.
+                    score = np.zeros(count)
+                    for first in range(0, count, 1 << 16):
+                        some = slice(*np.searchsorted(text, (first, first + (1 << 16))))
+                        both = np.sort(strings[some] << np.uint64(16) | (text[some] - first).astype(np.uint64))
+                        values = tables[0][1][np.searchsorted(tables[0][0], both >> np.uint64(16))]
+                        sums = np.bincount((both & np.uint64(0xFFFF)).astype(np.int64), values)
+                        score[first:first + len(sums)] = sums
                     words, text = word_hashes(part, ends_at)
                     times = tables[1][1][np.searchsorted(tables[1][0], words)] if len(words) else np.zeros(0, np.int64)
                     base = np.bincount(text, np.log10((times + 0.1) / scale), count) + np.log10((ends + 0.1) / scale)
