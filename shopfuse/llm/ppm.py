@@ -58,15 +58,13 @@ def context_strings(body: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.nd
     A text begins after zero bytes and ends with one, which is predicted like the others.
     """
     sizes = np.diff(at)
-    padded = np.zeros(len(body) + ORDER * (len(sizes) + 1), np.uint8)
+    padded = np.zeros(len(body) + ORDER * (len(sizes) + 1) + 8, np.uint8)
     text = np.repeat(np.arange(len(sizes)), sizes)
-    padded[np.arange(len(body)) + ORDER * (text + 1)] = LOWER[body]
-    single = padded.astype(np.uint64)
-    strings = single.copy()
-    for i in range(1, ORDER + 1):
-        strings[i:] |= single[:-i] << np.uint64(8 * i)
+    padded[np.arange(len(body)) + ORDER * text + 7] = LOWER[body]
+    # Eight bytes from each place on, read as one integer: the last is the byte to predict.
+    windows = np.ndarray(len(padded) - 7, ">u8", padded, strides=(1,))
     text = np.repeat(np.arange(len(sizes)), sizes + 1)
-    return strings[np.arange(len(text)) + text * (ORDER - 1) + ORDER], text
+    return windows[np.arange(len(text)) + text * (ORDER - 1)].astype(np.uint64) & np.uint64((1 << _FULL) - 1), text
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +80,7 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _counted(keys: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys with the number of times that training texts hold them."""
     seen, times = np.unique(keys[train], return_counts=True)
-    other = np.unique(keys[~train])
+    other, _ = np.unique(keys[~train], return_counts=True)  # with counts it sorts, which is faster here than hashing
     return _summed(np.concatenate([seen, other]), np.concatenate([times, np.zeros(len(other), np.int64)]))
 
 
@@ -252,7 +250,9 @@ def _scored(tokens: int, different: int, ends: int):
                     for first in range(0, count, 1 << 16):
                         some = slice(*np.searchsorted(text, (first, first + (1 << 16))))
                         both = np.sort(strings[some] << np.uint64(16) | (text[some] - first).astype(np.uint64))
-                        values = tables[0][1][np.searchsorted(tables[0][0], both >> np.uint64(16))]
+                        keys = both >> np.uint64(16)
+                        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+                        values = np.repeat(tables[0][1][np.searchsorted(tables[0][0], keys[starts])], np.diff(starts, append=len(keys)))
                         sums = np.bincount((both & np.uint64(0xFFFF)).astype(np.int64), values)
                         score[first:first + len(sums)] = sums
                     words, text = word_hashes(part, ends_at)
