@@ -8,10 +8,11 @@ into smaller parts again, all of these but one agree. Every choice of all but on
 a signature, and similar sets share at least one. Candidates are then compared exactly.
 
 Documents with equal sets count as one throughout. To find which documents are connected,
-not every pair is needed. A set with too many features that no other set has can be linked with
-nothing and is left out. Sets that share a signature are then compared with the one among
-them that has most in common with others, and after that only pairs that this left in different
-components are compared, unless a parity check of their features shows them unlike.
+not every pair is needed. Two sets that share a signature with no third are compared at once. In
+larger groups, a set with too many features that no other such set has can be linked with nothing
+there and is left out. The others are then compared with the one among them that has most in common
+with others, and after that only pairs that this left in different components are compared, unless
+a parity check of their features shows them unlike.
 """
 
 from __future__ import annotations
@@ -249,11 +250,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     speakers = sized.join(asked, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
     sets = cut_lineage(texts.join(speakers, "doc_id", "left_semi").select("text")
                        .mapInArrow(_sets(width), "set_id bigint, features array<bigint>, parities array<bigint>").dropDuplicates(["set_id"]))
-    alone = sets.select("set_id", "features").mapInArrow(_features(buckets), Packets.TYPES).repartitionById(buckets, "bucket").mapInArrow(
+    # Only groups of more than two can save comparisons, so only their sets are counted.
+    crowds = members.join(members.groupBy("group").agg((F.count("*") > 2).alias("crowd")), "group")
+    crowded = crowds.filter("crowd").select("set_id").distinct()
+    alone = sets.join(crowded, "set_id", "left_semi").select("set_id", "features").mapInArrow(_features(buckets), Packets.TYPES).repartitionById(buckets, "bucket").mapInArrow(
         _alone, "set_id bigint, n bigint").groupBy("set_id").agg(F.sum("n").alias("alone"))
     size = F.size("features").cast("bigint")
     rating = sets.join(alone, "set_id", "left").select("set_id", size.alias("size"), (size - F.coalesce("alone", F.lit(0))).alias("shared"))
-    rated = cut_lineage(members.join(rating, "set_id"))
+    rated = cut_lineage(crowds.join(rating, "set_id").withColumn("shared", F.when(F.col("crowd"), F.col("shared")).otherwise(F.col("size"))))
     centres = rated.groupBy("group").agg(F.min("size").alias("least"), F.min_by(
         "set_id", F.struct(-F.col("shared") / F.col("size"), F.col("set_id"))).alias("centre"))
     # No set of the group is smaller than the least, and a larger partner has no more in common.
@@ -264,7 +268,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     reached = components(links)
 
     # Sets that still lie apart, though they share a signature, are compared with each other.
-    placed = members.join(reached.withColumnRenamed("vertex", "set_id"), "set_id", "left").select(
+    placed = members.filter("crowd").join(reached.withColumnRenamed("vertex", "set_id"), "set_id", "left").select(
         "group", "set_id", "size", "shared", F.coalesce("component", "set_id").alias("place"))
     apart = placed.groupBy("group").agg(F.min("place").alias("x"), F.max("place").alias("y")).filter("x <> y").select("group")
     open_groups = cut_lineage(placed.join(apart, "group", "left_semi").join(sets.select("set_id", "parities"), "set_id"))
