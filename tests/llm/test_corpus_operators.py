@@ -306,3 +306,43 @@ def test_hamming_search_equals_all_pairs(spark):
     odd = spark.createDataFrame([(1, None), (None, [1.0]), (2, []), (3, [1.0, None]), (3, [1.0, None])], "vec_id bigint, embedding array<float>")
     assert [r.id for r in binary_codes(odd).collect()] == [3, 3]
     assert search(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_vector_search_finds_the_nearest_vectors(spark):
+    from shopfuse.llm.hamming import search_vectors
+    rng = np.random.default_rng(10)
+    vectors = rng.standard_normal((3000, 64)).astype(np.float32)
+    vectors[100:130] = vectors[0] + 0.1 * rng.standard_normal((30, 64))  # a close group
+    vectors[200:215] = vectors[20]  # equal vectors
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    rows += [rows[101]] * 12 + [(None, [1.0]), (4000, None), (4020, []), (4040, [1.0, None]), (4060, [2.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    got = defaultdict(list)
+    for r in search_vectors(table, table.filter("vec_id % 20 = 0"), blocks=3).orderBy("query_id", "rank").collect():
+        got[r.query_id].append(r.neighbour_id)
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    hits = 0
+    for q in range(0, 3000, 20):
+        cosines = np.round(unit @ unit[q], 12)
+        want = [i for i in np.lexsort((np.arange(3000), -cosines)).tolist() if i != q][:10]
+        assert len(got[q]) == 10
+        hits += len(set(want) & set(got[q]))
+        if q in (0, 20, 100, 200):
+            assert got[q] == want
+    assert hits >= 0.99 * 10 * 150
+    assert got[4040] == [4060] and got[4060] == [4040] and len(got) == 152
+    assert search_vectors(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_similar_vectors_of_the_stored_table(spark, data_dir):
+    from shopfuse.llm.hamming import similar_vectors
+    stored = {r.vec_id: r.embedding for r in spark.read.parquet(f"{data_dir}/sf0.01/embeddings.parquet").collect()}
+    ids = np.array(sorted(stored))
+    unit = np.array([stored[i] for i in ids.tolist()], float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    got = defaultdict(set)
+    for r in similar_vectors(spark, f"{data_dir}/sf0.01").collect():
+        got[r.query_id].add(r.neighbour_id)
+    asked = np.flatnonzero(ids % 20 == 0)
+    hits = sum(len(got[int(ids[q])] & set(ids[[p for p in np.argsort(-(unit @ unit[q])) if p != q][:10]].tolist())) for q in asked)
+    assert hits >= 0.9 * 10 * len(asked)
