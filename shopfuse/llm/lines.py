@@ -32,7 +32,7 @@ def _split_units(pattern: str, min_words: int):
                 ends = [(m.start(), m.end()) for m in separator.finditer(text)] + [(len(text), len(text))]
                 for stop, following in ends:
                     plain = _NOT_LETTERS.sub(" ", text[at:stop].lower()).strip()
-                    if plain.count(" ") + 1 >= min_words:
+                    if plain and plain.count(" ") + 1 >= min_words:
                         ids.append(doc_id)
                         starts.append(at)
                         stops.append(stop)
@@ -45,12 +45,12 @@ def _split_units(pattern: str, min_words: int):
     return run
 
 
-def repeated_units(docs: DataFrame, separator: str = "\n", min_words: int = 6) -> DataFrame:
+def repeated_units(docs: DataFrame, separator: str = "\n", min_words: int = 1) -> DataFrame:
     """Spans to remove so that every line occurs once in the corpus.
 
     ``docs`` has ``doc_id`` and ``text``; ``separator`` is a regular expression between units
-    (``\\n\\s*\\n`` for paragraphs). Units under ``min_words`` words are left alone. The occurrence
-    with the smallest (``doc_id``, offset), null ids first, stays; equal rows of one document
+    (``\\n\\s*\\n`` for paragraphs). Units without letters are left alone; a caller may also
+    spare those under ``min_words`` words (runs of letters). The occurrence with the smallest (``doc_id``, offset), null ids first, stays; equal rows of one document
     are occurrences like any other, of which the span is then given for each further row.
     Returns ``doc_id``, ``start`` and ``stop`` (character offsets), ``kept_doc_id`` and ``kept_start``.
     """

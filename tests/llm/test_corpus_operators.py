@@ -137,7 +137,16 @@ def test_repeated_lines_keep_the_first(spark):
     rows = [(2, f"x\n{line}"), (1, f"{line}\nshort\n{line.upper()}!"), (3, "short"), (4, None), (5, ""), (6, line), (6, line)]
     got = sorted(tuple(r) for r in repeated_units(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
     n = len(line)
-    assert got == [(1, n + 7, 2 * n + 8, 1, 0), (2, 2, n + 2, 1, 0), (6, 0, n, 1, 0), (6, 0, n, 1, 0)]
+    assert got == [(1, n + 7, 2 * n + 8, 1, 0), (2, 2, n + 2, 1, 0), (3, 0, 5, 1, n + 1), (6, 0, n, 1, 0), (6, 0, n, 1, 0)]
+    longer = repeated_units(spark.createDataFrame(rows, "doc_id bigint, text string"), min_words=6).collect()
+    assert sorted(tuple(r) for r in longer) == [(1, n + 7, 2 * n + 8, 1, 0), (2, 2, n + 2, 1, 0), (6, 0, n, 1, 0), (6, 0, n, 1, 0)]
+
+
+def test_short_lines_of_stored_documents_are_reported(spark, tmp_path):
+    from shopfuse.llm.lines import repeated_lines
+    rows = [(1, "All rights reserved.\n***\n\n12"), (2, "***\n\n12\nall rights reserved"), (3, "版权所有不得转载\nx"), (4, "版权所有不得转载")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(tuple(r) for r in repeated_lines(spark, str(tmp_path)).collect()) == [(2, 8, 27, 1, 0), (4, 0, 8, 3, 0)]
 
 
 def test_bpe_equals_the_tokenizers_library(spark, corpus):
