@@ -292,14 +292,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates, the one of smallest ``doc_id``, with its own columns.
 
-    Of rows that share an id one stays. Rows of null id are told apart by their texts and come
-    before all others. Texts without words are duplicates of nothing.
+    Rows equal in id and text count as one; rows that share an id and differ in text are documents of
+    their own. Null ids come before all others. Texts without words are duplicates of nothing.
     """
     shown, restored = set_aside(docs, "doc_id", "text")
-    by_text = F.lit(-2 ** 62) - F.abs(F.xxhash64("text") % 2 ** 61)
-    named = shown.withColumn("doc_id", F.coalesce("doc_id", by_text))
-    first = near_duplicates(named.select("doc_id", "text"), width, percent).filter("doc_id = component_id").select("doc_id").distinct()
-    return restored(named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    named = shown.withColumn("name", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(named.select(F.col("name").alias("doc_id"), "text"), width, percent).select(
+        F.col("doc_id").alias("name"), "component_id").dropDuplicates(["name"])
+    first = named.select("name", "doc_id").join(groups, "name").groupBy("component_id").agg(
+        F.min_by("name", F.struct("doc_id", "name")).alias("name"))
+    return restored(named.join(first.select("name"), "name", "left_semi").dropDuplicates(["name"]))
 
 
 def linked_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -217,6 +217,13 @@ def test_one_of_each_keeps_odd_rows(spark, corpus):
     assert one_of_each(docs.limit(0)).count() == 0
 
 
+def test_one_of_each_keeps_different_texts_of_one_id(spark):
+    from shopfuse.llm.jaccard import one_of_each
+    rows = [(7, "a b c d e f g"), (7, "t u v w x y z"), (7, "t u v w x y z"), (3, "T u v w x y z"), (9, "a b c d e f g"), (7, "")]
+    kept = one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(tuple(r) for r in kept.collect()) == [(3, "T u v w x y z"), (7, ""), (7, "a b c d e f g")]
+
+
 def test_repeated_passages_equal_all_windows(spark, corpus):
     from shopfuse.llm.suffixes import cut_texts, without_repeats
     seen, want = set(), {}
