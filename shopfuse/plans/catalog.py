@@ -125,12 +125,15 @@ def originals_json(c: Column) -> Column:
     return F.when(c.isNull(), F.lit(None)).otherwise(F.to_json(ordered))
 
 
+def write_catalog_csv(catalog: DataFrame, path: str, by: tuple[str, ...] = (), mode: str = "errorifexists") -> None:
+    """Write a catalog whose offers are JSON text as headed CSV, a folder for each value of ``by``."""
+    (catalog.sortWithinPartitions(*by) if by else catalog).write.mode(mode).partitionBy(*by).options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+
+
 def export_catalog(catalog: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the catalog as headed CSV with offers flattened to JSON text."""
-    (catalog.withColumn("originals", originals_json(F.col("originals")))
-     .write.mode(mode).option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    write_catalog_csv(catalog.withColumn("originals", originals_json(F.col("originals"))), path, mode=mode)
 
 
 # Served catalog: offers arrive as JSON text; members of price arrays keep their JSON type, so

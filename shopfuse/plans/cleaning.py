@@ -10,8 +10,8 @@ scraping residue and nulls are filled with the day's most frequent value.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -207,23 +207,20 @@ def clean_feeds(feeds: dict[str, DataFrame], columns: dict[str, list[str]] | Non
     shop.
     """
     # The de-duplicated, rewritten rows are read twice (fill values, then the
-    # fill itself): they are written once so that neither read repeats the
-    # de-duplication shuffle and the rewrites.
+    # fill itself): one job writes those of all shops, so that neither read
+    # repeats the de-duplication shuffle and the rewrites.
     recipes = {s: replace(RECIPES[s], output=tuple(c for c in RECIPES[s].output if columns is None or c in columns[s]))
                for s in feeds}
-    ruled = {s: cut_lineage(apply_rules(drop_copies(f.filter(priced(f, recipes[s].marker))), recipes[s]))
-             for s, f in feeds.items()}
-    counts = None
-    for s, df in ruled.items():
-        c = value_counts(df.withColumn("source", F.lit(s)), list(recipes[s].output), ["source", "crawl_day"])
-        counts = c if counts is None else counts.unionByName(c)
-    modes = mode_maps(counts, ["source", "crawl_day"]).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = modes.count()
+    ruled = [apply_rules(drop_copies(f.filter(priced(f, recipes[s].marker))), recipes[s]).withColumn("source", F.lit(s))
+             for s, f in feeds.items()]
+    staged = cut_lineage(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), ruled))
+    texts = [c for c in staged.columns if c not in ("source", "row_id", "crawl_day")]
+    modes = cut_lineage(mode_maps(value_counts(staged, texts, ["source", "crawl_day"]), ["source", "crawl_day"]))
     out = {}
-    for s, df in ruled.items():
-        filled = fill_from_modes(df.withColumn("source", F.lit(s)), modes.filter(F.col("source") == s),
-                                 list(recipes[s].output), ["source", "crawl_day"], salt=F.xxhash64("row_id"),
-                                 known_rows=rows)
+    for s in feeds:
+        rows = staged.filter(F.col("source") == s).select("source", "row_id", "crawl_day", *recipes[s].output)
+        filled = fill_from_modes(rows, modes.filter(F.col("source") == s), list(recipes[s].output),
+                                 ["source", "crawl_day"], salt=F.xxhash64("row_id"))
         out[s] = filled.drop("source")
     return out
 

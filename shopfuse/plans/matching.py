@@ -4,7 +4,8 @@
 of the same day. ``relabel_first_round`` turns those matches into shared
 product groups the way the catalog's first matching round does: by product
 name, the last match winning, without chaining. ``build_catalog`` folds all
-six shops in, one round per shop, and fuses the groups into catalog records.
+six shops in, one round per shop, and fuses the groups into catalog records. All its
+rounds are matched in one join, and groups are then followed back over the names alone.
 ``product_clusters`` is the order-free alternative: connected components of
 strong similarity links and equal names.
 """
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from shopfuse.operators.components import connected_components
 from shopfuse.operators.joins import lookup_join
-from shopfuse.operators.simjoin import (MATCH_FIELDS, best_matches, similar_pairs, threshold_fraction,
-                                        token_set)
+from shopfuse.operators.simjoin import (MATCH_FIELDS, best_matches, best_of_left, set_name, similar_sets,
+                                        threshold_fraction, token_set, weigh)
 from shopfuse.plans.catalog import conform_listings, fuse_records
 from shopfuse.session import cut_lineage
 from shopfuse.sources.feeds import SOURCES
@@ -86,36 +87,93 @@ def relabel_first_round(spark: SparkSession, base: str, threshold: float = DEFAU
         "crawl_day", "source", "row_id", "product", "product_group")
 
 
-def resolve_products(listings: DataFrame, order: list[str] | None = None,
-                     thresholds: dict[str, float] | None = None) -> DataFrame:
-    """Fold shops in one at a time: match all earlier shops' rows against the next.
+def listing_sets(listings: DataFrame) -> DataFrame:
+    """Distinct token sets of each day and shop.
 
-    Matching uses attributes only, so every round's matches are computed
-    from the listings directly; only the narrow label table is folded.
+    ``members`` counts a set's listings, ``named`` those with a product. ``first`` is the least (row, product), ``last`` the
+    greatest with a product.
     """
-    order = order or SOURCES
-    thresholds = thresholds or {}
-    rows = (listings.filter(F.col("source") == order[0])
-            .withColumn("product_group", F.col("product")))
-    for i, nxt in enumerate(order[1:], start=1):
-        matches = match_sources(listings, order[:i], nxt, thresholds.get(nxt, DEFAULT_THRESHOLD))
-        rows = rows.unionByName(listings.filter(F.col("source") == nxt).withColumn("product_group", F.col("product")))
-        rows = cut_lineage(relabel(rows, matches))
-    return rows
+    rows = listings.select("crawl_day", "source_rank", "row_id", "product", F.array_sort(token_set(MATCH_FIELDS)).alias("tokens"))
+    row = F.struct("row_id", "product")
+    return cut_lineage(rows.groupBy("crawl_day", "source_rank", "tokens").agg(
+        F.count(F.lit(1)).alias("members"), F.count("product").alias("named"), F.min(row).alias("first"),
+        F.max(F.when(F.col("product").isNotNull(), row)).alias("last")).withColumn("id", set_name("source_rank")))
 
 
-def build_catalog(spark: SparkSession, base: str) -> DataFrame:
-    """Six cleaned feeds linked by six matching rounds and fused into catalog records."""
-    listings = staged_listings(spark, base)
-    grouped = resolve_products(listings).filter(F.col("product_group").isNotNull())
+def round_matches(sets: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The best match of each token set in every matching round, all rounds in one join.
+
+    Round n matches the listings of all shops before the nth with those of the nth (shops count from 0). What
+    a listing matches depends on its texts alone, never on the groups of earlier rounds. Listings without a product
+    leave after the first round. Returns ``crawl_day``, ``round``, ``l_id`` and ``best``.
+    """
+    last = len(SOURCES) - 1
+    rounds = F.explode(F.sequence(F.greatest("source_rank", F.lit(1)), F.lit(last)))
+    left_over = (F.col("round") > 1) & (F.col("source_rank") < 2)
+    entered = (sets.withColumn("round", rounds).withColumn("side", (F.col("source_rank") == F.col("round")).cast("int"))
+               .withColumn("members", F.when(left_over, F.col("named")).otherwise(F.col("members"))).filter("members > 0"))
+    scope = ["crawl_day", "round"]
+    return best_of_left(similar_sets(weigh(entered, scope), scope, threshold), scope, "r_first")
+
+
+def renamed_products(listings: DataFrame, matches: DataFrame) -> DataFrame:
+    """The final group of each (day, shop, product) that some round moved to another group.
+
+    In a round, the product of a matched right listing takes the group that the left listing had before the round; the
+    greatest left listing wins. So a group is found backwards: from a product's last change to the
+    left product that caused it, then to the last change of that one before, once for each round at most.
+    Returns ``crawl_day``, ``source_rank``, ``product`` and ``product_group``.
+    """
+    left = F.struct(F.col("best.l_source_rank").alias("rank"), F.col("best.l_last.row_id").alias("row_id"))
+    cause = F.struct("round", F.col("best.l_source_rank").alias("rank"), F.col("best.l_last.product").alias("product"))
+    changes = cut_lineage(
+        matches.filter("best.l_last is not null and best.r_first.product is not null")
+        .groupBy("crawl_day", "round", F.col("best.r_first.product").alias("now")).agg(F.max_by(cause, left).alias("cause"))
+        .groupBy("crawl_day", "now").agg(F.collect_list("cause").alias("causes")))
+    found = (listings.filter("product is not null").select("crawl_day", "source_rank", "product").distinct()
+             .withColumn("now", F.col("product")).withColumn("rank", F.col("source_rank")).withColumn("before", F.lit(len(SOURCES))))
+    for step in range(len(SOURCES) - 1):
+        # A product takes part from the round in which its shop joins.
+        earlier = F.filter("causes", lambda c: (c["round"] >= F.col("rank")) & (c["round"] < F.col("before")))
+        found = (lookup_join(found, changes, ["crawl_day", "now"], how="left" if step else "inner", salt=F.xxhash64("source_rank", "product"))
+                 .withColumn("cause", F.array_max(earlier)).filter(F.lit(step > 0) | F.col("cause").isNotNull())
+                 .select("crawl_day", "source_rank", "product", F.coalesce("cause.product", "now").alias("now"),
+                         F.coalesce("cause.rank", "rank").alias("rank"), F.coalesce("cause.round", F.lit(0)).alias("before")))
+    return cut_lineage(found.select("crawl_day", "source_rank", "product", F.col("now").alias("product_group")))
+
+
+def grouped_listings(listings: DataFrame, renamed: DataFrame) -> DataFrame:
+    """Listings with their ``product_group``; those without a group are left out."""
+    named = lookup_join(listings.filter("product is not null"), renamed, ["crawl_day", "source_rank", "product"],
+                        salt=F.xxhash64("row_id"))
+    return named.withColumn("product_group", F.coalesce("product_group", "product"))
+
+
+def match_listings(listings: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Stored listings of any number of days with the product groups that the matching rounds give them."""
+    return grouped_listings(listings, renamed_products(listings, round_matches(listing_sets(listings), threshold)))
+
+
+def fuse_groups(grouped: DataFrame) -> DataFrame:
+    """Catalog records of product groups, instead of products."""
     return fuse_records(grouped.drop("product").withColumnRenamed("product_group", "product"))
 
 
+def build_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Six cleaned feeds linked by five matching rounds and fused into catalog records."""
+    return fuse_groups(match_listings(staged_listings(spark, base)))
+
+
 def product_clusters(spark: SparkSession, base: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Listings of a day grouped as connected components of strong links and equal names."""
     listings = staged_listings(spark, base)
-    rows = listings.select("crawl_day", "source_rank", "row_id", *MATCH_FIELDS)
-    members, sigs, pairs = similar_pairs(rows, "crawl_day", "source_rank", ["source_rank", "row_id"], threshold)
+    rows = cut_lineage(listings.select("crawl_day", F.col("source_rank").alias("side"), F.struct("source_rank", "row_id").alias("rid"),
+                                       F.array_sort(token_set(MATCH_FIELDS)).alias("tokens")).withColumn("id", set_name("side")))
+    sets = cut_lineage(rows.groupBy("crawl_day", "side", "id", "tokens").agg(F.min("rid").alias("rep"), F.count(F.lit(1)).alias("members")))
+    members = lookup_join(rows.select("crawl_day", "id", "rid"), sets.select("crawl_day", "id", "rep"), ["crawl_day", "id"],
+                          how="inner", salt=F.xxhash64(F.col("rid").cast("string")))
+    pairs = cut_lineage(similar_sets(weigh(sets, ["crawl_day"]), ["crawl_day"], threshold, last_side=len(SOURCES) - 1)
+                        .select("crawl_day", "l_rep", "r_rep"))
     links = pairs.select("crawl_day", F.col("l_rep").alias("a"), F.col("r_rep").alias("b"))
     linked_reps = (links.select("crawl_day", F.col("a").alias("rep"))
                    .unionByName(links.select("crawl_day", F.col("b").alias("rep"))).distinct())

@@ -82,13 +82,16 @@ def catalog_batches(spark: SparkSession, base: str) -> DataFrame:
                         originals_json(F.col("originals")).alias("originals"))
 
 
-def merge_catalog(served: DataFrame, batches: DataFrame) -> DataFrame:
+def merge_catalog(served: DataFrame, batches: DataFrame, numbered: DataFrame | None = None) -> DataFrame:
     """Apply daily catalog batches (in day order) to the served catalog.
 
     Groups already served keep their id and take the values of the last day
     they appear in, nulls included; groups never batched stay as they are.
-    New groups are numbered after the largest id, by (first day, group).
+    New groups are numbered after the largest id, by (first day, group), unless ``numbered``
+    (``product_group``, ``product_id``) holds the id they had before. A column ``created_on`` of ``served`` is
+    kept and gets the first day of new groups.
     """
+    dated = "created_on" in served.columns
     latest = batches.groupBy("product_group").agg(
         F.max_by(F.struct(*[F.col(c) for c in [*ATTRIBUTES, "originals"]]), F.col("crawl_day")).alias("v"),
         F.min("crawl_day").alias("first_day"))
@@ -96,15 +99,20 @@ def merge_catalog(served: DataFrame, batches: DataFrame) -> DataFrame:
     joined = s.join(latest.alias("b"), F.col("t.product_group") == F.col("b.product_group"), "full_outer")
     values = [F.when(F.col("b.v").isNotNull(), F.col(f"b.v.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
               for c in [*ATTRIBUTES, "originals"]]
+    created = F.when(F.col("t.product_id").isNull(), F.col("b.first_day")).otherwise(F.col("t.created_on") if dated else F.lit(None))
     merged = joined.select(F.coalesce(F.col("t.product_group"), F.col("b.product_group")).alias("product_group"),
-                           F.col("t.product_id").alias("product_id"), F.col("b.first_day").alias("first_day"),
-                           *values)
+                           F.col("t.product_id").alias("product_id"), created.cast("date").alias("created_on"), *values)
+    largest = served.select("product_id")
+    if numbered is not None:
+        known = numbered.select("product_group", F.col("product_id").alias("had"))
+        merged = merged.join(known, "product_group", "left").withColumn("product_id", F.coalesce("product_id", "had")).drop("had")
+        largest = largest.unionByName(numbered.select("product_id"))
     merged = cut_lineage(merged)  # read twice below, and costly to compute
     known = merged.filter(F.col("product_id").isNotNull())
     fresh = merged.filter(F.col("product_id").isNull()).drop("product_id")
-    start = served.agg((F.coalesce(F.max("product_id"), F.lit(0)) + 1).alias("start"))
-    numbered = number_rows(fresh, ["first_day", "product_group"], start=start, out_col="product_id")
-    return known.unionByName(numbered).select(*CATALOG_COLUMNS)
+    start = largest.agg((F.coalesce(F.max("product_id"), F.lit(0)) + 1).alias("start"))
+    new = number_rows(fresh, ["created_on", "product_group"], start=start, out_col="product_id")
+    return known.unionByName(new).select(*CATALOG_COLUMNS, *(["created_on"] if dated else []))
 
 
 def publish_catalog(spark: SparkSession, base: str) -> DataFrame:

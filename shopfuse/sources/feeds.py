@@ -41,6 +41,7 @@ FEED_COLUMNS = {
 
 # The title column of each shop: laptop88, phucanh and trungtran call it name.
 TITLE_COLUMN = {s: ("name" if "name" in cols else "product") for s, cols in FEED_COLUMNS.items()}
+LINK_COLUMN = {s: ("url" if "url" in cols else "link") for s, cols in FEED_COLUMNS.items()}
 
 
 def feed_schema(source: str) -> T.StructType:
@@ -75,17 +76,6 @@ def read_feed(spark: SparkSession, base: str, source: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_feed_csv(spark: SparkSession, path: str, source: str) -> DataFrame:
-    """Read a feed delivered as headed CSV, binding columns by position.
-
-    Fields may hold doubled quotes and newlines, as shops deliver them.
-    """
-    return (spark.read.schema(feed_schema(source))
-            .option("header", True).option("multiLine", True)
-            .option("escape", '"').option("mode", "PERMISSIVE")
-            .csv(path))
-
-
 def drop_copies(df: DataFrame) -> DataFrame:
     """Keep one row per ``row_id``; copies are equal in every column."""
     return df.dropDuplicates(["row_id"])
