@@ -5,7 +5,8 @@ every suffix would move each text about ``length`` times, so suffixes are taken
 only: the ``GRAM``-byte string of least hash inside each window of ``length`` bytes. Equal windows
 have equal anchors, and neighbouring windows mostly share one.
 
-1. Anchors are counted over all documents; only those that occur again go on.
+1. Half of a window's other bytes or more lie on one side of its anchor. So anchors are counted
+   together with as many bytes before and after them; only those that occur again so go on.
 2. Each task sorts its suffixes from these anchors into runs and front-codes them: a
    suffix is sent without the prefix that it shares with the one before.
 3. Runs meet by anchor and are merged with a loser tree that remembers common prefixes
@@ -45,14 +46,16 @@ def anchors(body: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray,
     """Anchors of all windows of ``length`` bytes in the texts of ``body``.
 
     Returns arrays: position of the anchor, first and last start of the windows that have it,
-    number of the text, and hash of the anchor's bytes.
+    number of the text, and hashes of the anchor's bytes, of those with the bytes after it, and of those with the bytes
+    before it. The last two are 0 where no window reaches as far.
     """
     n, width = len(body) - GRAM + 1, length - GRAM + 1
     sizes = np.diff(at)
     if len(body) < length or sizes.max() < length:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.int64, np.uint64))
+        return tuple(np.zeros(0, t) for t in [np.int64] * 4 + [np.uint64] * 3)
     sums = np.append(np.uint64(0), np.cumsum(_VALUES[body] * _powers(_BASE, len(body))))
-    grams = scramble((sums[GRAM:] - sums[:-GRAM]) * _powers(_INVERSE, n))
+    back = _powers(_INVERSE, len(body))
+    grams = scramble((sums[GRAM:] - sums[:-GRAM]) * back[:n])
     # Order by the upper half of the hash, then by place: the lower half holds the place.
     ordered = np.full(-(-n // width) * width + width, np.uint64(2 ** 64 - 1))
     ordered[:n] = (grams >> np.uint64(32) << np.uint64(32)) | np.arange(n, dtype=np.uint64)
@@ -66,7 +69,14 @@ def anchors(body: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray,
     place = (least[start] & np.uint64(2 ** 32 - 1)).astype(np.int64)
     first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
     last = np.append(first[1:], len(place)) - 1
-    return place[first], start[first], start[last], text[first], grams[place[first]]
+    place, low, high, text = place[first], start[first], start[last], text[first]
+    half = width // 2
+    sides = []
+    for begin, reaches, salt in ((place, high + length >= place + GRAM + half, 1), (place - half, low <= place - half, 2)):
+        begin = np.where(reaches, begin, 0)
+        end = np.where(reaches, begin + GRAM + half, 0)
+        sides.append(np.where(reaches, scramble((sums[end] - sums[begin]) * back[begin] + np.uint64(salt)), np.uint64(0)))
+    return place, low, high, text, grams[place], *sides
 
 
 def _anchor_keys(length: int, buckets: int):
@@ -74,8 +84,9 @@ def _anchor_keys(length: int, buckets: int):
         packets = Packets(buckets)
 
         for piece, body, at in sliced(batches, 1):
-            *_, text, key = anchors(body, at, length)
-            packets.add(key, piece.column(0).to_numpy()[text])
+            *_, text, _, after, before = anchors(body, at, length)
+            for key in (after, before):
+                packets.add(key[key > 0], piece.column(0).to_numpy()[text[key > 0]])
             if packets.full():
                 yield packets.batch()
         yield packets.batch()
@@ -83,25 +94,36 @@ def _anchor_keys(length: int, buckets: int):
     return run
 
 
-def _again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors that occur more than once, packed for each document that has them."""
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     parts = [(np.frombuffer(k.as_buffer(), np.uint64).copy(), np.frombuffer(o.as_buffer(), np.int64).copy())
              for b in batches for k, o in zip(b.column(1), b.column(2))]
-    if not parts:
-        return
-    key, owner = (np.concatenate(x) for x in zip(*parts))
-    del parts
-    order = np.argsort(key, kind="stable")
-    same = np.diff(key[order]) == 0
-    found = order[np.append(same, False) | np.append(False, same)]
-    key, owner = key[found], owner[found]
+    return tuple(np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+
+
+def _again(buckets: int):
+    """Keys that occur more than once, packed by the bucket of the document that has them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, owner = _unpacked(batches)
+        order = np.argsort(key, kind="stable")
+        same = np.diff(key[order]) == 0
+        found = order[np.append(same, False) | np.append(False, same)[:len(order)]] if len(order) else order
+        packets = Packets(buckets)
+        packets.add(owner[found].view(np.uint64), key[found].view(np.int64))
+        yield packets.batch()
+
+    return run
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each document with all its keys that occur again."""
+    owner, key = _unpacked(batches)
     order = np.argsort(owner, kind="stable")
-    key, owner = key[order], owner[order]
-    firsts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else []
-    for i in range(0, len(firsts), 10_000):
-        ends = np.append(firsts[i + 1:i + 10_001], [] if i + 10_000 < len(firsts) else [len(owner)]).astype(np.int64)
-        here = firsts[i:i + 10_000]
-        yield pa.RecordBatch.from_arrays([pa.array(owner[here]), pa.array([key[a:b].tobytes() for a, b in zip(here, ends)], pa.binary())],
+    owner, key = owner[order].view(np.int64), key[order]
+    ends = np.append(np.flatnonzero(np.diff(owner)) + 1, len(owner)) if len(owner) else np.zeros(0, np.int64)
+    begins = np.append(0, ends[:-1])[:len(ends)]
+    for i in range(0, len(ends), 10_000):
+        spans = list(zip(begins[i:i + 10_000], ends[i:i + 10_000]))
+        yield pa.RecordBatch.from_arrays([pa.array([owner[a] for a, _ in spans], pa.int64()), pa.array([key[a:b].tobytes() for a, b in spans], pa.binary())],
                                          ["name", "keys"])
 
 
@@ -148,11 +170,11 @@ def _runs(length: int, buckets: int):
                 yield pa.RecordBatch.from_arrays([pa.array((np.arange(len(gone)) % buckets).astype(np.int32)), none, none, *spans], names)
 
         for piece, body, at in sliced(batches, 2):
-            place, first, last, text, key = anchors(body, at, length)
-            asked = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for packed in piece.column(3) for x in packed.values])
-            counts = np.array([sum(len(x.as_buffer()) // 8 for x in packed.values) for packed in piece.column(3)])
-            owner = np.repeat(np.arange(piece.num_rows, dtype=np.uint64), counts)
-            chosen = np.flatnonzero(np.isin(scramble(key + text.astype(np.uint64)), scramble(asked + owner)))
+            place, first, last, text, key, *sides = anchors(body, at, length)
+            again = [np.frombuffer(x.as_buffer(), np.uint64) for x in piece.column(3)]
+            owner = np.repeat(np.arange(piece.num_rows, dtype=np.uint64), [len(x) for x in again])
+            asked = scramble(np.concatenate(again) + owner)
+            chosen = np.flatnonzero(np.logical_or(*(np.isin(scramble(side + text.astype(np.uint64)), asked) & (side > 0) for side in sides)))
             whole, docs, ids = body.tobytes(), piece.column(1).to_numpy(), piece.column(0).to_numpy()
             bucket = (key % np.uint64(buckets)).astype(np.int64)
             for b, a, lo, hi, t in zip(*(x[chosen].tolist() for x in (bucket, place, first, last, text))):
@@ -291,8 +313,8 @@ def repeated_spans(texts: DataFrame, length: int = 100) -> DataFrame:
     ship_package(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = texts.select("name", "text").mapInArrow(_anchor_keys(length, buckets), Packets.TYPES)
-    again = keys.repartitionById(buckets, "bucket").mapInArrow(_again, "name bigint, keys binary")
-    asked = cut_lineage(again.groupBy("name").agg(F.collect_list("keys").alias("keys")))
+    again = keys.repartitionById(buckets, "bucket").mapInArrow(_again(buckets), Packets.TYPES)
+    asked = cut_lineage(again.repartitionById(buckets, "bucket").mapInArrow(_by_document, "name bigint, keys binary"))
     concerned = texts.join(asked, "name").dropDuplicates(["name"]).select("name", "doc", "text", "keys")
     runs = concerned.mapInArrow(_runs(length, buckets), "bucket int, fields binary, strings binary, name bigint, start bigint, stop bigint")
     spans = runs.repartitionById(buckets, "bucket").mapInArrow(_merged(length), "name bigint, start bigint, stop bigint")
