@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shopfuse.llm.aside import set_aside
 from shopfuse.llm.components import components
-from shopfuse.llm.kernels import Packets, scramble, sliced, word_hashes
+from shopfuse.llm.kernels import Packets, scramble, sliced, unpacked, word_hashes
 from shopfuse.session import cut_lineage, ship_package, table_path
 
 PARTS = 3  # second-level parts, of which one may differ
@@ -135,18 +135,15 @@ def _signed(width: int, percent: int, buckets: int):
 def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Groups of sets that share a signature, as rows (group, set_id); document rows pass through."""
     names = ["doc_id", "n_shingles", "set_id", "group"]
-    keys, owners = [], []
+    parts = []
     for batch in batches:
         rows = batch.filter(batch.column(4).is_null())
         yield pa.RecordBatch.from_arrays([*rows.columns[1:4], pa.nulls(rows.num_rows, pa.int64())], names)
-        for k, o in zip(batch.column(4), batch.column(5)):
-            if k.is_valid:
-                keys.append(np.frombuffer(k.as_buffer(), np.uint64).copy())
-                owners.append(np.frombuffer(o.as_buffer(), np.int64).copy())
-    if not keys:
+        parts.append(unpacked(batch.column(4), batch.column(5)))
+    if not parts:
         return
-    key, owner = np.concatenate(keys), np.concatenate(owners)
-    keys, owners = [], []
+    key, owner = (np.concatenate(x) for x in zip(*parts))
+    parts.clear()
     order = np.argsort(key, kind="stable")
     key = key[order]
     same = key[1:] == key[:-1]
@@ -201,9 +198,7 @@ def _features(buckets: int):
 
 def _alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each set, how many features of this bucket no other set has."""
-    parts = [(np.frombuffer(k.as_buffer(), np.uint64).copy(), np.frombuffer(o.as_buffer(), np.int64).copy())
-             for b in batches for k, o in zip(b.column(1), b.column(2))]
-    if parts:
+    if parts := [unpacked(b.column(1), b.column(2)) for b in batches]:
         key, owner = (np.concatenate(x) for x in zip(*parts))
         order = np.argsort(key, kind="stable")
         same = np.diff(key[order]) == 0
@@ -245,9 +240,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     members = found.filter("group is not null").select("group", "set_id").distinct()
     sized = found.filter("group is null").select("doc_id", "n_shingles", "set_id")
 
-    # One document speaks for each set that takes part in a comparison.
+    # One document speaks for each set that takes part in a comparison. Their ids are stored first: Spark then knows the
+    # size of that table before it decides whether texts must be shuffled to find them.
     asked = members.select("set_id").distinct()
-    speakers = sized.join(asked, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+    speakers = cut_lineage(sized.join(asked, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
     sets = cut_lineage(texts.join(speakers, "doc_id", "left_semi").select("text")
                        .mapInArrow(_sets(width), "set_id bigint, features array<bigint>, parities array<bigint>").dropDuplicates(["set_id"]))
     # Only groups of more than two can save comparisons, so only their sets are counted.

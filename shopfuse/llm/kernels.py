@@ -6,7 +6,7 @@ bounded size, without a Python object for each text or word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +77,8 @@ def word_hashes(body: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
 class Packets:
     """Collects (key, owner) pairs of 64 bits and gives them out by bucket, as binary columns.
 
-    Sending thousands of pairs in one row keeps Spark's shuffle as compact as the arrays.
+    Sending thousands of pairs in one row keeps Spark's shuffle as compact as the arrays. An owner that
+    has several keys in a row and bucket is sent once, with their number.
     """
 
     TYPES = "bucket int, keys binary, owners binary"
@@ -101,8 +102,23 @@ class Packets:
         self.keys, self.owners, self.size = [], [], 0
         bucket = (keys % np.uint64(self.buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
-        keys, owners = keys[order], owners[order]
-        ends = np.searchsorted(bucket[order], np.arange(self.buckets + 1))
-        rows = [(b, i, j) for b, (i, j) in enumerate(zip(ends, ends[1:])) if j > i]
-        return pa.RecordBatch.from_arrays([pa.array([b for b, _, _ in rows], pa.int32()), *[
-            pa.array([x[i:j].tobytes() for _, i, j in rows], pa.binary()) for x in (keys, owners)]], ["bucket", "keys", "owners"])
+        keys, owners, bucket = keys[order], owners[order], bucket[order]
+        runs = np.flatnonzero(np.append(True, (np.diff(owners) != 0) | (np.diff(bucket) != 0))[:len(keys)])
+        counts = np.diff(runs, append=len(keys)).astype(np.int32)
+        ends, last = (np.searchsorted(x, np.arange(self.buckets + 1)) for x in (bucket, bucket[runs]))
+        held = np.flatnonzero(np.diff(ends)).tolist()
+        return pa.RecordBatch.from_arrays([
+            pa.array(held, pa.int32()), pa.array([keys[ends[b]:ends[b + 1]].tobytes() for b in held], pa.binary()),
+            pa.array([owners[runs[last[b]:last[b + 1]]].tobytes() + counts[last[b]:last[b + 1]].tobytes() for b in held], pa.binary())],
+            ["bucket", "keys", "owners"])
+
+
+def unpacked(keys: Iterable[pa.BinaryScalar], owners: Iterable[pa.BinaryScalar]) -> tuple[np.ndarray, np.ndarray]:
+    """All (key, owner) pairs of packets, which may be null."""
+    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for k, o in zip(keys, owners):
+        if k.is_valid:
+            runs = o.as_buffer().size // 12
+            parts.append((np.frombuffer(k.as_buffer(), np.uint64), np.repeat(np.frombuffer(o.as_buffer(), np.int64, runs),
+                                                                              np.frombuffer(o.as_buffer(), np.int32, runs, 8 * runs))))
+    return tuple(np.concatenate(x) for x in zip(*parts))

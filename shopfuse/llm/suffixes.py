@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfuse.llm.aside import set_aside
-from shopfuse.llm.kernels import Packets, scramble, sliced
+from shopfuse.llm.kernels import Packets, scramble, sliced, unpacked
 from shopfuse.session import cut_lineage, ship_package, table_path
 
 GRAM = 32
@@ -94,16 +94,15 @@ def _anchor_keys(length: int, buckets: int):
     return run
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    parts = [(np.frombuffer(k.as_buffer(), np.uint64).copy(), np.frombuffer(o.as_buffer(), np.int64).copy())
-             for b in batches for k, o in zip(b.column(1), b.column(2))]
-    return tuple(np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+def _pairs(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    keys, owners = zip(*[unpacked(b.column(1), b.column(2)) for b in batches] or [unpacked([], [])])
+    return np.concatenate(keys), np.concatenate(owners)
 
 
 def _again(buckets: int):
     """Keys that occur more than once, packed by the bucket of the document that has them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, owner = _unpacked(batches)
+        key, owner = _pairs(batches)
         order = np.argsort(key, kind="stable")
         same = np.diff(key[order]) == 0
         found = order[np.append(same, False) | np.append(False, same)[:len(order)]] if len(order) else order
@@ -116,7 +115,7 @@ def _again(buckets: int):
 
 def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document with all its keys that occur again."""
-    owner, key = _unpacked(batches)
+    owner, key = _pairs(batches)
     order = np.argsort(owner, kind="stable")
     owner, key = owner[order].view(np.int64), key[order]
     ends = np.append(np.flatnonzero(np.diff(owner)) + 1, len(owner)) if len(owner) else np.zeros(0, np.int64)
