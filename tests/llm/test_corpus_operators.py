@@ -135,18 +135,35 @@ def test_repeated_lines_keep_the_first(spark):
     from shopfuse.llm.lines import repeated_units
     line = "this line has more than six words in it"
     rows = [(2, f"x\n{line}"), (1, f"{line}\nshort\n{line.upper()}!"), (3, "short"), (4, None), (5, ""), (6, line), (6, line)]
-    got = sorted(tuple(r) for r in repeated_units(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
+    got = sorted(tuple(r)[:5] for r in repeated_units(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
     n = len(line)
     assert got == [(1, n + 7, 2 * n + 8, 1, 0), (2, 2, n + 2, 1, 0), (3, 0, 5, 1, n + 1), (6, 0, n, 1, 0), (6, 0, n, 1, 0)]
     longer = repeated_units(spark.createDataFrame(rows, "doc_id bigint, text string"), min_words=6).collect()
-    assert sorted(tuple(r) for r in longer) == [(1, n + 7, 2 * n + 8, 1, 0), (2, 2, n + 2, 1, 0), (6, 0, n, 1, 0), (6, 0, n, 1, 0)]
+    assert sorted(tuple(r)[:5] for r in longer) == [(1, n + 7, 2 * n + 8, 1, 0), (2, 2, n + 2, 1, 0), (6, 0, n, 1, 0), (6, 0, n, 1, 0)]
 
 
-def test_short_lines_of_stored_documents_are_reported(spark, tmp_path):
+def test_repeated_sentences_of_stored_documents(spark, tmp_path, corpus):
     from shopfuse.llm.lines import repeated_lines
-    rows = [(1, "All rights reserved.\n***\n\n12"), (2, "***\n\n12\nall rights reserved"), (3, "版权所有不得转载\nx"), (4, "版权所有不得转载")]
+    rng = random.Random(9)
+    pool = [" ".join(rng.choices(["ab", "Cd", "x1y", "é"], k=rng.randint(1, 12))) + rng.choice([".", "!", "", "?"]) for _ in range(40)]
+    rows = [(1, "All rights reserved.\n***\n\n12"), (2, "***\n\n12\nall rights reserved"), (3, "版权所有。不得转载\nx"), (4, "不得转载"), (5, None)]
+    rows += [(10 + i, "".join(rng.choice(pool) + rng.choice([" ", "\n", "\n\n"]) for _ in range(rng.randint(0, 9)))) for i in range(60)]
+    rows += [(1000 + doc_id, text) for doc_id, text, *_ in corpus]
     spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
-    assert sorted(tuple(r) for r in repeated_lines(spark, str(tmp_path)).collect()) == [(2, 8, 27, 1, 0), (4, 0, 8, 3, 0)]
+    first, want = {}, {}
+    for doc_id, text in sorted(rows, key=lambda r: r[0]):
+        spans, words, at = [], 0, 0
+        ends = [m.span() for m in re.finditer(r"\n|(?<=[.!?…])\s+|(?<=[。！？])", text or "")] + [(len(text or ""), None)]
+        for stop, following in ends:
+            unit = tuple(re.findall(r"[^\W\d_]+", (text or "")[at:stop].lower()))
+            if unit and first.setdefault(unit, (doc_id, at)) != (doc_id, at):
+                spans.append((at, stop, *first[unit]))
+                words += len(unit)
+            at = following
+        want[doc_id] = (spans, words, words >= 30)
+    got = {r.doc_id: ([tuple(s) for s in r.spans], r.n_repeated, r.copied) for r in repeated_lines(spark, str(tmp_path)).collect()}
+    assert got == want
+    assert got[2][0] == [(8, 27, 1, 0)] and got[4][0] == [(0, 4, 3, 5)] and sum(c for *_, c in got.values()) > 5
 
 
 def test_bpe_equals_the_tokenizers_library(spark, corpus):
