@@ -18,7 +18,7 @@ a parity check of their features shows them unlike.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from shopfuse.llm.aside import set_aside
 from shopfuse.llm.components import components
 from shopfuse.llm.kernels import Packets, scramble, sliced, unpacked, word_hashes
+from shopfuse.operators.joins import DEFAULT_BROADCAST_BYTES, stored_size
 from shopfuse.session import cut_lineage, ship_package, table_path
 
 PARTS = 3  # second-level parts, of which one may differ
@@ -103,7 +104,7 @@ class Signer:
 
 def _signed(width: int, percent: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signer, packets, seen = Signer(percent), Packets(buckets), set()
+        signer, packets, seen = Signer(percent), Packets(buckets, brief=True), set()
 
         def sent() -> pa.RecordBatch:
             rows = packets.batch()
@@ -170,25 +171,37 @@ def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([none, none, pa.array(owner[keep]), pa.array(np.repeat(group, lengths)[keep].astype(np.int64))], names)
 
 
-def _sets(width: int):
+def _named_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list[tuple[int, np.ndarray]]]:
+    for _, body, at in sliced(batches, 0):
+        yield [(int(scramble(np.sum(scramble(s), keepdims=True))[0].astype(np.int64)), s) for s in shingle_sets(body, at, width) if len(s)]
+
+
+def _parities(width: int):
+    """Size and parity bits of each text's set. Sets that differ in h features differ in at most h of these bits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, body, at in sliced(batches, 0):
-            sets = [s for s in shingle_sets(body, at, width) if len(s)]
-            names = [int(scramble(np.sum(scramble(s), keepdims=True))[0].astype(np.int64)) for s in sets]
-            # Sets that differ in h features differ in at most h of these bits.
-            bits = [np.packbits(np.bincount((s % np.uint64(64 * PARITIES)).astype(np.int64), minlength=64 * PARITIES) & 1 > 0) for s in sets]
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                                              pa.array([b.view(np.int64) for b in bits], pa.list_(pa.int64()))], ["set_id", "features", "parities"])
+        for sets in _named_sets(batches, width):
+            bits = [np.packbits(np.bincount((s % np.uint64(64 * PARITIES)).astype(np.int64), minlength=64 * PARITIES) & 1 > 0) for _, s in sets]
+            yield pa.RecordBatch.from_arrays([pa.array([name for name, _ in sets], pa.int64()), pa.array([len(s) for _, s in sets], pa.int64()),
+                                              pa.array([b.view(np.int64) for b in bits], pa.list_(pa.int64()))], ["set_id", "size", "parities"])
 
     return run
 
 
-def _features(buckets: int):
+def _features(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packets = Packets(buckets)
-        for batch in batches:
-            for name, features in zip(batch.column(0).to_pylist(), batch.column(1)):
-                packets.add(features.values.to_numpy().view(np.uint64), np.full(len(features.values), name, np.int64))
+        for sets in _named_sets(batches, width):
+            yield pa.RecordBatch.from_arrays([pa.array([name for name, _ in sets], pa.int64()),
+                                              pa.array([s.view(np.int64) for _, s in sets], pa.list_(pa.int64()))], ["set_id", "features"])
+
+    return run
+
+
+def _packed_features(width: int, buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packets = Packets(buckets, brief=True)
+        for sets in _named_sets(batches, width):
+            for name, features in sets:
+                packets.add(features, np.full(len(features), name, np.int64))
             if packets.full():
                 yield packets.batch()
         yield packets.batch()
@@ -212,12 +225,23 @@ def _possible(shared: str, size: Column, other: Column, percent: int) -> Column:
     return common * 100 >= (size + other - common) * percent
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (``a``, ``b``) whose sets are similar enough."""
-    both = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("features").alias("fa")), "a")
-            .join(sets.select(F.col("set_id").alias("b"), F.col("features").alias("fb")), "b"))
-    shared = F.size(F.array_intersect("fa", "fb"))
-    return (both.select("a", "b", shared.alias("i"), (F.size("fa") + F.size("fb")).alias("n"))
+def _alike(size: Column, other: Column, bits: str, other_bits: str, percent: int) -> Column:
+    """Whether the parity bits of two sets allow a link."""
+    unlike = sum((F.bit_count(F.col(bits)[i].bitwiseXOR(F.col(other_bits)[i])) for i in range(PARITIES)), F.lit(0))
+    return unlike * (100 + percent) <= (size + other) * (100 - percent)
+
+
+def _links(pairs: DataFrame, sets: DataFrame, texts_of: Callable[[DataFrame], DataFrame], width: int, percent: int) -> DataFrame:
+    """Those pairs (``a``, ``b``) whose sets are similar enough. Features are only made where the parity bits allow a link."""
+    near = pairs
+    for side in "ab":
+        near = near.join(sets.select(F.col("set_id").alias(side), F.col("size").alias(f"n{side}"), F.col("parities").alias(f"p{side}")), side)
+    near = cut_lineage(near.filter(_alike(F.col("na"), F.col("nb"), "pa", "pb", percent)).select("a", "b", (F.col("na") + F.col("nb")).alias("n")))
+    features = texts_of(near.select(F.explode(F.array("a", "b")).alias("set_id"))).mapInArrow(
+        _features(width), "set_id bigint, features array<bigint>").dropDuplicates(["set_id"])
+    both = (near.join(features.select(F.col("set_id").alias("a"), F.col("features").alias("fa")), "a")
+            .join(features.select(F.col("set_id").alias("b"), F.col("features").alias("fb")), "b"))
+    return (both.select("a", "b", "n", F.size(F.array_intersect("fa", "fb")).alias("i"))
             .filter(F.col("i") * 100 >= (F.col("n") - F.col("i")) * percent).select("a", "b"))
 
 
@@ -227,7 +251,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Two documents are linked when their sets of ``width``-word shingles (A-Z taken as a-z) have a
     Jaccard similarity of at least ``percent`` of 100. Returns, for each row, ``doc_id``, ``n_shingles``
     (distinct ones) and ``component_id``, the smallest ``doc_id`` that links reach. Texts without words,
-    null ones included, are linked with nothing.
+    null ones included, are linked with nothing. Rows without a ``doc_id`` may go unlinked; name them first, as ``one_of_each`` does.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -240,19 +264,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     members = found.filter("group is not null").select("group", "set_id").distinct()
     sized = found.filter("group is null").select("doc_id", "n_shingles", "set_id")
 
-    # One document speaks for each set that takes part in a comparison. Their ids are stored first: Spark then knows the
-    # size of that table before it decides whether texts must be shuffled to find them.
+    # One document speaks for each set that takes part in a comparison.
     asked = members.select("set_id").distinct()
-    speakers = cut_lineage(sized.join(asked, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
-    sets = cut_lineage(texts.join(speakers, "doc_id", "left_semi").select("text")
-                       .mapInArrow(_sets(width), "set_id bigint, features array<bigint>, parities array<bigint>").dropDuplicates(["set_id"]))
+    speakers = cut_lineage(sized.join(asked, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
+
+    def texts_of(ids: DataFrame) -> DataFrame:
+        """The texts of some sets, and others of equal ``doc_id``. They are only shuffled if the ids are too many to send to every task."""
+        chosen = cut_lineage(speakers.join(ids.distinct(), "set_id", "left_semi").select("doc_id").distinct())
+        few = stored_size(chosen) <= DEFAULT_BROADCAST_BYTES
+        return texts.join(F.broadcast(chosen) if few else chosen, "doc_id", "left_semi").select("text")
+
+    sets = cut_lineage(texts_of(asked).mapInArrow(_parities(width), "set_id bigint, size bigint, parities array<bigint>").dropDuplicates(["set_id"]))
     # Only groups of more than two can save comparisons, so only their sets are counted.
     crowds = members.join(members.groupBy("group").agg((F.count("*") > 2).alias("crowd")), "group")
     crowded = crowds.filter("crowd").select("set_id").distinct()
-    alone = sets.join(crowded, "set_id", "left_semi").select("set_id", "features").mapInArrow(_features(buckets), Packets.TYPES).repartitionById(buckets, "bucket").mapInArrow(
+    alone = texts_of(crowded).mapInArrow(_packed_features(width, buckets), Packets.TYPES).repartitionById(buckets, "bucket").mapInArrow(
         _alone, "set_id bigint, n bigint").groupBy("set_id").agg(F.sum("n").alias("alone"))
-    size = F.size("features").cast("bigint")
-    rating = sets.join(alone, "set_id", "left").select("set_id", size.alias("size"), (size - F.coalesce("alone", F.lit(0))).alias("shared"))
+    rating = sets.join(alone, "set_id", "left").select("set_id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"))
     rated = cut_lineage(crowds.join(rating, "set_id").withColumn("shared", F.when(F.col("crowd"), F.col("shared")).otherwise(F.col("size"))))
     centres = rated.groupBy("group").agg(F.min("size").alias("least"), F.min_by(
         "set_id", F.struct(-F.col("shared") / F.col("size"), F.col("set_id"))).alias("centre"))
@@ -260,7 +288,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     members = cut_lineage(rated.join(centres, "group").filter(
         _possible("shared", F.col("size"), F.greatest("least", F.least("shared", "size")), percent)))
     star = members.filter("centre <> set_id").select(F.least("centre", "set_id").alias("a"), F.greatest("centre", "set_id").alias("b")).distinct()
-    links = cut_lineage(_links(star, sets, percent))
+    links = cut_lineage(_links(star, sets, texts_of, width, percent))
     reached = components(links)
 
     # Sets that still lie apart, though they share a signature, are compared with each other.
@@ -269,13 +297,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     apart = placed.groupBy("group").agg(F.min("place").alias("x"), F.max("place").alias("y")).filter("x <> y").select("group")
     open_groups = cut_lineage(placed.join(apart, "group", "left_semi").join(sets.select("set_id", "parities"), "set_id"))
     left, right = (open_groups.select("group", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "size", "shared", "place", "parities")]) for side in "ab")
-    unlike = sum((F.bit_count(F.col("parities_a")[i].bitwiseXOR(F.col("parities_b")[i])) for i in range(PARITIES)), F.lit(0))
     could = (_possible("shared_a", F.col("size_a"), F.col("size_b"), percent) & _possible("shared_b", F.col("size_b"), F.col("size_a"), percent)
              & (F.col("set_id_a") < F.col("set_id_b")) & (F.col("place_a") != F.col("place_b"))
-             & (unlike * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)))
+             & _alike(F.col("size_a"), F.col("size_b"), "parities_a", "parities_b", percent))
     rest = left.join(right.withColumnRenamed("group", "_group"), (F.col("group") == F.col("_group")) & could).select(
         F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct().join(star, ["a", "b"], "left_anti")
-    more = cut_lineage(_links(rest, sets, percent))
+    more = cut_lineage(_links(rest, sets, texts_of, width, percent))
     if not more.isEmpty():
         reached = components(links.unionByName(more))
 

@@ -78,13 +78,14 @@ class Packets:
     """Collects (key, owner) pairs of 64 bits and gives them out by bucket, as binary columns.
 
     Sending thousands of pairs in one row keeps Spark's shuffle as compact as the arrays. An owner that
-    has several keys in a row and bucket is sent once, with their number.
+    has several keys in a row and bucket is sent once, with their number. With ``brief``, five bytes of each key are sent beyond
+    what its bucket tells: a few different keys of a bucket then look equal, so use it only where that does no harm.
     """
 
     TYPES = "bucket int, keys binary, owners binary"
 
-    def __init__(self, buckets: int, held: int = 3_000_000):
-        self.buckets, self.limit, self.size = buckets, held, 0
+    def __init__(self, buckets: int, brief: bool = False, held: int = 3_000_000):
+        self.buckets, self.brief, self.limit, self.size = buckets, brief, held, 0
         self.keys: list[np.ndarray] = []
         self.owners: list[np.ndarray] = []
 
@@ -107,6 +108,8 @@ class Packets:
         counts = np.diff(runs, append=len(keys)).astype(np.int32)
         ends, last = (np.searchsorted(x, np.arange(self.buckets + 1)) for x in (bucket, bucket[runs]))
         held = np.flatnonzero(np.diff(ends)).tolist()
+        if self.brief:
+            keys = (keys // np.uint64(self.buckets)).view(np.uint8).reshape(-1, 8)[:, :5]
         return pa.RecordBatch.from_arrays([
             pa.array(held, pa.int32()), pa.array([keys[ends[b]:ends[b + 1]].tobytes() for b in held], pa.binary()),
             pa.array([owners[runs[last[b]:last[b + 1]]].tobytes() + counts[last[b]:last[b + 1]].tobytes() for b in held], pa.binary())],
@@ -119,6 +122,7 @@ def unpacked(keys: Iterable[pa.BinaryScalar], owners: Iterable[pa.BinaryScalar])
     for k, o in zip(keys, owners):
         if k.is_valid:
             runs = o.as_buffer().size // 12
-            parts.append((np.frombuffer(k.as_buffer(), np.uint64), np.repeat(np.frombuffer(o.as_buffer(), np.int64, runs),
-                                                                              np.frombuffer(o.as_buffer(), np.int32, runs, 8 * runs))))
+            owner = np.repeat(np.frombuffer(o.as_buffer(), np.int64, runs), np.frombuffer(o.as_buffer(), np.int32, runs, 8 * runs))
+            sent = np.frombuffer(k.as_buffer(), np.uint8).reshape(len(owner), -1)
+            parts.append((np.pad(sent, ((0, 0), (0, 8 - sent.shape[1]))).view(np.uint64).ravel(), owner))
     return tuple(np.concatenate(x) for x in zip(*parts))
