@@ -209,14 +209,28 @@ def _packed_features(width: int, buckets: int):
     return run
 
 
-def _alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each set, how many features of this bucket no other set has."""
-    if parts := [unpacked(b.column(1), b.column(2)) for b in batches]:
+def _alone(buckets: int):
+    """For each set, how many features of this bucket no other set has, packed by the bucket of the set."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [unpacked(b.column(1), b.column(2)) for b in batches] or [unpacked([], [])]
         key, owner = (np.concatenate(x) for x in zip(*parts))
         order = np.argsort(key, kind="stable")
         same = np.diff(key[order]) == 0
-        ids, counts = np.unique(owner[order][~(np.append(same, False) | np.append(False, same))], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts)], ["set_id", "n"])
+        shared = (np.append(same, False) | np.append(False, same))[:len(key)]
+        packets = Packets(buckets)
+        ids, counts = np.unique(owner[order][~shared], return_counts=True)
+        packets.add(ids.view(np.uint64), counts)
+        yield packets.batch()
+
+    return run
+
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of all counts of a set."""
+    parts = [unpacked(b.column(1), b.column(2)) for b in batches] or [unpacked([], [])]
+    ids, counts = (np.concatenate(x) for x in zip(*parts))
+    ids, place = np.unique(ids, return_inverse=True)
+    yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array(np.bincount(place, counts, len(ids)).astype(np.int64))], ["set_id", "alone"])
 
 
 def _possible(shared: str, size: Column, other: Column, percent: int) -> Column:
@@ -278,8 +292,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # Only groups of more than two can save comparisons, so only their sets are counted.
     crowds = members.join(members.groupBy("group").agg((F.count("*") > 2).alias("crowd")), "group")
     crowded = crowds.filter("crowd").select("set_id").distinct()
-    alone = texts_of(crowded).mapInArrow(_packed_features(width, buckets), Packets.TYPES).repartitionById(buckets, "bucket").mapInArrow(
-        _alone, "set_id bigint, n bigint").groupBy("set_id").agg(F.sum("n").alias("alone"))
+    alone = (texts_of(crowded).mapInArrow(_packed_features(width, buckets), Packets.TYPES).repartitionById(buckets, "bucket")
+             .mapInArrow(_alone(buckets), Packets.TYPES).repartitionById(buckets, "bucket").mapInArrow(_summed, "set_id bigint, alone bigint"))
     rating = sets.join(alone, "set_id", "left").select("set_id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"))
     rated = cut_lineage(crowds.join(rating, "set_id").withColumn("shared", F.when(F.col("crowd"), F.col("shared")).otherwise(F.col("size"))))
     centres = rated.groupBy("group").agg(F.min("size").alias("least"), F.min_by(
