@@ -2,8 +2,8 @@
 
 A document is measured once. Mergeable quantile sketches (KLL) of the measures are
 kept for each language and source, and a document is rejected where a measure lies
-far outside the middle half of its group. Small groups use the sketch merged over
-their whole language. Only built-in functions run, so texts stay in the JVM.
+far outside the middle half of its group. The fewer documents a group has,
+the more the sketch merged over its whole language counts too. Only built-in functions run, so texts stay in the JVM.
 """
 
 from __future__ import annotations
@@ -65,12 +65,12 @@ def _named(column: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(column)), F.lit(""))
 
 
-def limits(measured: DataFrame, spread: float = 4.0, least_group: int = 200) -> DataFrame:
+def limits(measured: DataFrame, spread: float = 4.0, own_weight: int = 200) -> DataFrame:
     """Upper limits of the measures for each language and source.
 
     A limit is the upper quartile plus ``spread`` times the distance between the
-    quartiles, and at least the measure's margin above the upper quartile. A group of
-    fewer than ``least_group`` documents takes the quartiles of its language.
+    quartiles, and at least the measure's margin above the upper quartile. Quartiles are those of the
+    group and of its whole language, averaged; the language weighs as much as ``own_weight`` documents of the group.
     """
     names = list(MARGINS)
     each = cut_lineage(measured.select(_named("lang").alias("_lang"), _named("source").alias("_source"),
@@ -80,8 +80,11 @@ def limits(measured: DataFrame, spread: float = 4.0, least_group: int = 200) ->
     whole = each.groupBy("_lang").agg(*[F.kll_merge_agg_double(k).alias(f"_all_{k}") for k in names])
 
     def limit(k: str) -> Column:
-        sketch = F.when(F.col("_n") >= least_group, F.col(k)).otherwise(F.col(f"_all_{k}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        def quartile(q: float) -> Column:
+            own, whole = (F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q)) for sketch in (k, f"_all_{k}"))
+            return (own * F.col("_n") + whole * own_weight) / (F.col("_n") + own_weight)
+
+        low, high = quartile(0.25), quartile(0.75)
         return high + F.greatest((high - low) * spread, F.lit(MARGINS[k]))
 
     return cut_lineage(each.join(whole, "_lang").select("_lang", "_source", *[limit(k).alias(f"_max_{k}") for k in names]))

@@ -103,6 +103,19 @@ def test_quality_measures_and_limits(spark, corpus):
     assert keep_good(docs.limit(0)).count() == 0
 
 
+def test_quality_limits_blend_group_and_language(spark):
+    from shopfuse.llm.quality import limits, measure
+    rng = random.Random(4)
+    rows = [(i, " ".join("x" * rng.randint(1, 9) for _ in range(60)) + " #" * rng.randint(0, 9), "en", "a" if i < 30 else "b", None) for i in range(400)]
+    measured = measure(spark.createDataFrame(rows, DOCS))
+    got = {r._source: r._max_symbols_per_word for r in limits(measured).collect()}
+    ratios = {s: sorted(r.n_symbols / r.n_words for r in measured.collect() if s in ("", r.source)) for s in ("", "a", "b")}
+    for source in "ab":
+        own, whole = ratios[source], ratios[""]
+        low, high = ((own[int(q * len(own))] * len(own) + whole[int(q * len(whole))] * 200) / (len(own) + 200) for q in (0.25, 0.75))
+        assert got["=" + source] == pytest.approx(high + max(4 * (high - low), 0.1), abs=0.05)
+
+
 def test_url_rules_reach_aliases(spark):
     from shopfuse.llm.urls import judge_urls
     rules = [("block", "bad.org", "/"), ("allow", "good.org", "/ok/"), ("block", "good.org", "/"), ("allow", "com", "/")]
