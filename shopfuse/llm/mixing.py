@@ -1,9 +1,10 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 Every source gets a target number of words from its weight. A source's documents
-are then wanted ``target / size`` times each: the whole part is taken as certain
+are then wanted ``target / size`` times on average: the whole part is taken as certain
 copies, and the fraction decides a last copy by Pareto order sampling (Rosén,
-1997). Each document draws a fixed pseudo-random number ``u`` from its id, and
+1997). Long documents are likelier to get it than short ones, by odds that
+expect just the words still missing. Each document draws a fixed pseudo-random number ``u`` from its id, and
 documents are taken in the order of their odds ``u / (1 - u)`` divided by the odds
 of their inclusion until the words still missing are reached.
 
@@ -24,6 +25,7 @@ from shopfuse.session import cut_lineage, table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 _KEY_BITS, _CELL_BITS = 52, 13
+HALF_APPEAL = 200  # words of a document that appeals half as much as an endless one
 
 
 def word_count(text: str) -> Column:
@@ -61,6 +63,20 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
     return weighed.select("source", "source_size", F.least(F.col("_w") * F.lit(level), "_cap").alias("target"))
 
 
+def _appeal(size: str) -> Column:
+    """How much a document is wanted for its length, in thousandths: an integer, so that sums don't depend on their order."""
+    return F.floor(F.col(size) * 1000 / (F.col(size) + HALF_APPEAL)).cast("bigint")
+
+
+def _inclusion(fraction: Column, size: str, usual: str) -> Column:
+    """Probability that a document gets a last copy.
+
+    It lies around the source's ``fraction``, between 0 and 1, by the document's appeal against the ``usual`` one, the mean
+    over the source's words. So the expected words are ``fraction`` of the source's.
+    """
+    return fraction + F.least(fraction, 1 - fraction) * (_appeal(size) / 1000 - F.col(usual))
+
+
 def _order_key(doc_id: str, fraction: Column, seed: int) -> Column:
     """Pareto rank of a document as an integer of 52 bits; the least ranks are taken first."""
     u = (F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), F.lit(1 << _KEY_BITS)) + F.lit(0.5)) / F.lit(float(1 << _KEY_BITS))
@@ -101,33 +117,37 @@ def plan_mix(sized: DataFrame, weights: list[float], share: float = 1.5, most: f
 
     ``sized`` holds ``doc_id``, ``source`` and ``size`` for each document.
     """
-    per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(per_source, weights, share, most).select(
+    per_source = cut_lineage(sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.sum(F.col("size") * _appeal("size")).alias("_appeals")))
+    usual = per_source.select(_source_key("source").alias("_s"),
+                              F.coalesce(F.try_divide(F.col("_appeals"), F.col("source_size") * 1000), F.lit(0.0)).alias("_usual"))
+    targets = source_targets(per_source.drop("_appeals"), weights, share, most).select(
         "*", _source_key("source").alias("_s"),
         F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most))))
         .otherwise(0.0).alias("_times"))
-    targets = cut_lineage(targets)
+    targets = cut_lineage(targets.join(usual, "_s"))
     fraction = F.col("_times") - F.floor("_times")
-    wanted = targets.filter(fraction > 0).select("_s", fraction.alias("_fraction"),
+    wanted = targets.filter(fraction > 0).select("_s", "_usual", fraction.alias("_fraction"),
                                                  (fraction * F.col("source_size")).alias("_missing"))
     drawn = lookup_join(sized.select(_source_key("source").alias("_s"), "doc_id", "size"), wanted, ["_s"], "inner",
                         salt=F.xxhash64("doc_id"))
-    drawn = cut_lineage(drawn.select("_s", "size", "_missing", _order_key("doc_id", F.col("_fraction"), seed).alias("_key")))
+    chance = _inclusion(F.col("_fraction"), "size", "_usual")
+    drawn = cut_lineage(drawn.select("_s", "size", "_missing", _order_key("doc_id", chance, seed).alias("_key")))
     return cut_lineage(targets.join(_cut_keys(drawn), "_s", "left"))
 
 
 def copies(docs: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
     """Add ``copies``, the number of times that the mix takes each document, and its source's targets.
 
-    The number follows from the document's id and source alone, so reruns agree and rows
-    with equal id and source are taken together.
+    ``docs`` has ``doc_id``, ``source`` and ``size``. The number follows from these alone, so reruns agree and rows
+    equal in them are taken together.
     """
-    side = plan.select("_s", "source_size", "target", "_times", "_last_key")
+    side = plan.select("_s", "source_size", "target", "_times", "_usual", "_last_key")
     joined = lookup_join(docs.withColumn("_s", _source_key("source")), side, ["_s"], "left", salt=F.xxhash64("doc_id"))
     fraction = F.col("_times") - F.floor("_times")
-    last = F.when(fraction > 0, (_order_key("doc_id", fraction, seed) <= F.col("_last_key")).cast("bigint"))
+    last = F.when(fraction > 0, (_order_key("doc_id", _inclusion(fraction, "size", "_usual"), seed) <= F.col("_last_key")).cast("bigint"))
     return joined.withColumn("copies", F.floor("_times").cast("bigint") + F.coalesce(last, F.lit(0))).drop(
-        "_s", "_times", "_last_key")
+        "_s", "_times", "_usual", "_last_key")
 
 
 def mix(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, seed: int = 17) -> DataFrame:
@@ -136,9 +156,9 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, most: float =
     Texts without words and documents of null source take part like others; an empty
     table gives an empty mix.
     """
-    shown, restored = set_aside(docs, "doc_id", "source")
+    shown, restored = set_aside(docs, "doc_id", "source", "text")
     sized = cut_lineage(docs.select("doc_id", "source", word_count("text").alias("size")))
-    taken = copies(shown, plan_mix(sized, weights, share, most, seed), seed)
+    taken = copies(shown.withColumn("size", word_count("text")), plan_mix(sized, weights, share, most, seed), seed)
     again = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies")))
     return restored(taken.filter("copies > 0").withColumn("_copy", again))
 

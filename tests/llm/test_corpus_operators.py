@@ -79,6 +79,39 @@ def test_mix_meets_targets(spark, corpus):
     assert mix(docs.limit(0), [3, 1, 2]).columns == docs.columns and mix(docs.limit(0), [3, 1, 2]).count() == 0
 
 
+def test_mix_takes_documents_by_pareto_rank(spark):
+    from shopfuse.llm.mixing import copies, plan_mix
+    rng = random.Random(8)
+    rows = [(i, "ab"[i % 3 == 0], rng.choice([0, 3, 40, 300, 5000]) + rng.randrange(9)) for i in range(2000)]
+    sized = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint")
+    got = {r.doc_id: r for r in copies(sized, plan_mix(sized, [3, 1, 2])).collect()}
+    drawn = {r.doc_id: r.h % 2 ** 52 for r in sized.selectExpr("doc_id", "xxhash64(17, doc_id) as h").collect()}
+    lengths = Counter()
+    for source in "ab":
+        docs = [(i, size) for i, s, size in rows if s == source]
+        total, target = sum(size for _, size in docs), got[docs[0][0]].target
+        whole, fraction = divmod(target / total, 1)
+        if not fraction:
+            continue
+        usual = sum(size * (1000 * size // (size + 200)) for _, size in docs) / total / 1000
+        ranks = []
+        for i, size in docs:
+            u, p = (drawn[i] + 0.5) / 2 ** 52, fraction + min(fraction, 1 - fraction) * (1000 * size // (size + 200) / 1000 - usual)
+            assert 0 < p < 1
+            ranks.append((u / (1 - u) / (p / (1 - p)), i, size))
+        missing, chosen = fraction * total, set()
+        for _, i, size in sorted(ranks):
+            if missing < size / 2 or missing <= 0:
+                break
+            missing -= size
+            chosen.add(i)
+        assert {i for i, _ in docs if got[i].copies > whole} == chosen
+        for i, size in docs:
+            lengths[size > 1000, i in chosen] += 1
+    share = {long: lengths[long, True] / (lengths[long, True] + lengths[long, False]) for long in (True, False)}
+    assert share[True] > share[False] + 0.1
+
+
 def test_quality_measures_and_limits(spark, corpus):
     from shopfuse.llm.quality import judge, keep_good
     rng = random.Random(6)
