@@ -33,6 +33,7 @@ from shopfuse.session import cut_lineage, ship_package, table_path
 
 PARTS = 3  # second-level parts, of which one may differ
 PARITIES = 16  # words of 64 parity bits that tell most unlike sets apart
+HELD_PAIRS = 1_000_000  # that a task collects before it sends them; each takes about 110 bytes then
 SPARE = 3  # first-level parts beyond those needed, so that nearly empty ones can be left out
 
 
@@ -104,7 +105,7 @@ class Signer:
 
 def _signed(width: int, percent: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signer, packets, seen = Signer(percent), Packets(buckets, brief=True), set()
+        signer, packets, seen = Signer(percent), Packets(buckets, brief=True, held=HELD_PAIRS), set()
 
         def sent() -> pa.RecordBatch:
             rows = packets.batch()
@@ -198,7 +199,7 @@ def _features(width: int):
 
 def _packed_features(width: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packets = Packets(buckets, brief=True)
+        packets = Packets(buckets, brief=True, held=HELD_PAIRS)
         for sets in _named_sets(batches, width):
             for name, features in sets:
                 packets.add(features, np.full(len(features), name, np.int64))

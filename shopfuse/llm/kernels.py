@@ -99,11 +99,17 @@ class Packets:
 
     def batch(self) -> pa.RecordBatch:
         """The collected pairs as rows (bucket, keys, owners), in order of arrival within a bucket."""
-        keys, owners = (np.concatenate([np.zeros(0, t), *x]) for t, x in ((np.uint64, self.keys), (np.int64, self.owners)))
-        self.keys, self.owners, self.size = [], [], 0
+        # Arrays are let go as soon as they are copied: several tasks of an executor do this at the same time.
+        keys = np.concatenate([np.zeros(0, np.uint64), *self.keys])
+        self.keys = []
+        owners = np.concatenate([np.zeros(0, np.int64), *self.owners])
+        self.owners, self.size = [], 0
         bucket = (keys % np.uint64(self.buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        keys, owners, bucket = keys[order], owners[order], bucket[order]
+        order = np.argsort(bucket, kind="stable").astype(np.int32)
+        keys = keys[order]
+        owners = owners[order]
+        bucket = bucket[order]
+        del order
         runs = np.flatnonzero(np.append(True, (np.diff(owners) != 0) | (np.diff(bucket) != 0))[:len(keys)])
         counts = np.diff(runs, append=len(keys)).astype(np.int32)
         ends, last = (np.searchsorted(x, np.arange(self.buckets + 1)) for x in (bucket, bucket[runs]))
