@@ -105,8 +105,8 @@ def _cut_keys(drawn: DataFrame) -> DataFrame:
         edge = cut_lineage(edge.select("_s", "e.*"))
         if bits:
             rows = drawn.select("_s", "_key", "size")
-            at = lookup_join(rows, edge.select("_s", "_cell", F.col("rest").alias("_missing")), ["_s"], "inner",
-                             salt=F.col("_key")).filter(F.shiftright("_key", bits) == F.col("_cell")).drop("_cell")
+            at = lookup_join(rows, edge.select("_s", "_cell", F.col("rest").alias("_missing")), ["_s"],
+                             "inner").filter(F.shiftright("_key", bits) == F.col("_cell")).drop("_cell")
     # At the cut, the nearer of both sides: with the last key, or without it.
     return edge.select("_s", F.when(F.col("rest") * 2 >= F.col("_words"), F.col("_cell"))
                        .otherwise(F.col("_cell") - 1).alias("_last_key"))
@@ -129,8 +129,7 @@ def plan_mix(sized: DataFrame, weights: list[float], share: float = 1.5, most: f
     fraction = F.col("_times") - F.floor("_times")
     wanted = targets.filter(fraction > 0).select("_s", "_usual", fraction.alias("_fraction"),
                                                  (fraction * F.col("source_size")).alias("_missing"))
-    drawn = lookup_join(sized.select(_source_key("source").alias("_s"), "doc_id", "size"), wanted, ["_s"], "inner",
-                        salt=F.xxhash64("doc_id"))
+    drawn = lookup_join(sized.select(_source_key("source").alias("_s"), "doc_id", "size"), wanted, ["_s"], "inner")
     chance = _inclusion(F.col("_fraction"), "size", "_usual")
     drawn = cut_lineage(drawn.select("_s", "size", "_missing", _order_key("doc_id", chance, seed).alias("_key")))
     return cut_lineage(targets.join(_cut_keys(drawn), "_s", "left"))
@@ -143,7 +142,7 @@ def copies(docs: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
     equal in them are taken together.
     """
     side = plan.select("_s", "source_size", "target", "_times", "_usual", "_last_key")
-    joined = lookup_join(docs.withColumn("_s", _source_key("source")), side, ["_s"], "left", salt=F.xxhash64("doc_id"))
+    joined = lookup_join(docs.withColumn("_s", _source_key("source")), side, ["_s"], "left")
     fraction = F.col("_times") - F.floor("_times")
     last = F.when(fraction > 0, (_order_key("doc_id", _inclusion(fraction, "size", "_usual"), seed) <= F.col("_last_key")).cast("bigint"))
     return joined.withColumn("copies", F.floor("_times").cast("bigint") + F.coalesce(last, F.lit(0))).drop(

@@ -102,8 +102,7 @@ def judge(docs: DataFrame, columns: list[str] | None = None, min_words: int = 50
     needed = list(dict.fromkeys([*columns, "lang", "source"]))
     measured = cut_lineage(measure(docs).select(*needed, *measures))
     keyed = measured.select("*", _named("lang").alias("_lang"), _named("source").alias("_source"))
-    joined = lookup_join(keyed, limits(measured), ["_lang", "_source"], "left",
-                         salt=F.xxhash64("word_chars", "n_words", "n_capitals"))
+    joined = lookup_join(keyed, limits(measured), ["_lang", "_source"], "left")
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
     usual = F.lit(True)
     for k, ratio in _ratios().items():

@@ -3,11 +3,13 @@
 import datetime
 import math
 import random
+from itertools import permutations
 
 from pyspark.sql import functions as F
 
 from shopfuse.operators.components import connected_components
-from shopfuse.operators.simjoin import best_matches
+from shopfuse.operators.joins import lookup_join
+from shopfuse.operators.simjoin import best_matches, first_shared
 
 DAY = datetime.date(2026, 3, 1)
 FIELDS = ["product", "cpu", "ram", "storage", "graphics", "screen"]
@@ -120,3 +122,30 @@ def test_minhash_pairs_are_exact_and_recall_high(spark, data_dir):
     assert all(abs(got[k] - exact[k]) < 1e-12 for k in got)
     strong = [k for k, v in exact.items() if v >= 0.8]
     assert strong and sum(k in got for k in strong) >= 0.9 * len(strong)
+
+
+def test_similar_sets_agree_in_a_start_and_list_few():
+    rng = random.Random(7)
+    # Invented token sets: a rare token each, the others common.
+    weights = {n: 9000 - n for n in range(40)} | {n: 2500 - n for n in range(40, 70)}
+    sets = [sorted([rng.randrange(40), *rng.sample(range(40, 70), 12)]) for _ in range(150)]
+    sets += [sorted({*s[:-1], 40 + i % 30}) for i, s in enumerate(sets[:50])]
+    total = lambda tokens: sum(weights[t] for t in tokens)
+    starts = lambda s, share: {name for name, _ in first_shared(s, [weights[t] for t in s], share * total(s) + 1, 8000)}
+    lighter, heavier = [starts(s, 0.25) for s in sets], [starts(s, 0.4) for s in sets]
+    linked = met = 0
+    for a, b in permutations(range(len(sets)), 2):
+        if total(sets[a]) <= total(sets[b]):
+            similar = total(set(sets[a]) & set(sets[b])) >= 0.6 * total(set(sets[a]) | set(sets[b]))
+            agree = bool(lighter[a] & heavier[b])
+            assert agree or not similar
+            linked, met = linked + similar, met + agree
+    assert linked >= 50 and met < len(sets) ** 2 / 8
+
+
+def test_a_large_lookup_is_not_copied(spark):
+    fact = spark.range(1000).select((F.col("id") % 7).alias("k"), "id")
+    dim = spark.range(5).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    joined = lookup_join(fact, dim, ["k"], max_broadcast_rows=0)
+    assert "Generate" not in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.k, r.v) for r in joined.collect()} == {(k, k * 10 if k < 5 else None) for k in range(7)}
