@@ -30,7 +30,10 @@ from shopfuse.llm.kernels import Packets, scramble, sliced, unpacked
 from shopfuse.session import cut_lineage, ship_package, table_path
 
 GRAM = 32
-RUN_RECORDS = 300_000
+# Several tasks share an executor's memory, and hashing takes over a hundred bytes for each byte of a slice.
+TEXT_BYTES = 512 << 10
+HELD_KEYS = 1_000_000
+RUN_RECORDS = 150_000
 _BASE, _INVERSE = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _VALUES = scramble(np.arange(1000, 1256, dtype=np.uint64))
 _RECORD = np.dtype([("shared", "u1"), ("size", "u1"), ("left", "u1"), ("near", "u1"), ("at", "u4"), ("doc", "i8"), ("name", "i8")])
@@ -81,9 +84,9 @@ def anchors(body: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray,
 
 def _anchor_keys(length: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packets = Packets(buckets)
+        packets = Packets(buckets, held=HELD_KEYS)
 
-        for piece, body, at in sliced(batches, 1):
+        for piece, body, at in sliced(batches, 1, TEXT_BYTES):
             *_, text, _, after, before = anchors(body, at, length)
             for key in (after, before):
                 packets.add(key[key > 0], piece.column(0).to_numpy()[text[key > 0]])
@@ -168,7 +171,7 @@ def _runs(length: int, buckets: int):
                 spans = [pa.array(x, pa.int64()) for x in zip(*gone)]
                 yield pa.RecordBatch.from_arrays([pa.array((np.arange(len(gone)) % buckets).astype(np.int32)), none, none, *spans], names)
 
-        for piece, body, at in sliced(batches, 2):
+        for piece, body, at in sliced(batches, 2, TEXT_BYTES):
             place, first, last, text, key, *sides = anchors(body, at, length)
             again = [np.frombuffer(x.as_buffer(), np.uint64) for x in piece.column(3)]
             owner = np.repeat(np.arange(piece.num_rows, dtype=np.uint64), [len(x) for x in again])

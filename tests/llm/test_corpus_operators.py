@@ -287,6 +287,23 @@ def test_one_of_each_keeps_different_texts_of_one_id(spark):
     assert sorted(tuple(r) for r in kept.collect()) == [(3, "T u v w x y z"), (7, ""), (7, "a b c d e f g")]
 
 
+def test_anchors_of_many_texts_need_little_memory():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from shopfuse.llm.suffixes import _anchor_keys
+    # Random letters, made up for the test: 6 MB of them.
+    letters = np.random.default_rng(1).integers(97, 123, 6_000_000).astype(np.uint8).tobytes().decode()
+    texts = pa.RecordBatch.from_arrays([pa.array(range(3000)), pa.array([letters[i:i + 2000] for i in range(0, len(letters), 2000)])], ["name", "text"])
+    tracemalloc.start()
+    try:
+        assert sum(packet.num_rows for packet in _anchor_keys(100, 8)(iter([texts]))) >= 8
+        assert tracemalloc.get_traced_memory()[1] < 80e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_repeated_passages_equal_all_windows(spark, corpus):
     from shopfuse.llm.suffixes import cut_texts, without_repeats
     seen, want = set(), {}
