@@ -27,6 +27,14 @@ def test_first_known_attributes(spark):
     assert (out.cpu, out.ram) == ("i5", "8GB")
 
 
+def test_merging_days_needs_no_further_shuffle(spark):
+    records = fuse_records(spark.createDataFrame([_listing("laptop88", 0, 1, "P", cpu="i5")], SCHEMA))
+    latest = records.groupBy("product_group").agg(F.max_by("cpu", "crawl_day").alias("cpu"))
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert latest.first().cpu == "i5"
+
+
 def test_offers_are_independent_sets(spark):
     rows = [_listing("laptop88", 0, 1, "P", link="u1", price=10, status="New"),
             _listing("laptop88", 0, 2, "P", link="u2", price=10, status=None),
