@@ -35,6 +35,20 @@ def test_merging_days_needs_no_further_shuffle(spark):
     assert latest.first().cpu == "i5"
 
 
+def test_cheapest_offer_reads_only_what_it_needs(spark, monkeypatch):
+    from shopfuse.plans import listings
+    asked = []
+
+    def conformed(spark, base, sources=None, columns=None):
+        asked.append(columns)
+        return spark.createDataFrame([_listing("laptop88", 0, 1, "P", link="u1", price=12), _listing("phucanh", 1, 1, "P", link="u2", price=10)], SCHEMA)
+
+    monkeypatch.setattr(listings, "conform_listings", conformed)
+    best = listings.cheapest_offer(spark, "unused").first()
+    assert (best.best_price, best.best_source, best.shops, best.highest_price) == (10, "phucanh", 2, 12)
+    assert asked == [["product", "link", "price"]]
+
+
 def test_offers_are_independent_sets(spark):
     rows = [_listing("laptop88", 0, 1, "P", link="u1", price=10, status="New"),
             _listing("laptop88", 0, 2, "P", link="u2", price=10, status=None),
