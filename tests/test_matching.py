@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shopfuse.operators.components import connected_components
 from shopfuse.operators.joins import lookup_join
-from shopfuse.operators.simjoin import best_matches, first_shared
+from shopfuse.operators import simjoin
+from shopfuse.operators.simjoin import best_matches, first_shared, similar_sets, weigh
 
 DAY = datetime.date(2026, 3, 1)
 FIELDS = ["product", "cpu", "ram", "storage", "graphics", "screen"]
@@ -143,6 +144,18 @@ def test_similar_sets_agree_in_a_start_and_list_few():
     assert linked >= 50 and met < len(sets) ** 2 / 8
 
 
+def test_pairs_with_only_a_start_in_common_are_not_stored(spark, monkeypatch):
+    # Invented token sets: ten groups share two tokens, and only five sets of side 1 have the usual ones of side 0.
+    sets = [(1, side, f"{side}-{i}", 1, [f"only{side}-{i}", f"g{i % 10}", f"h{i % 10}", *[f"{'b' if side and i >= 5 else 'a'}{n}" for n in range(4)]])
+            for side in (0, 1) for i in range(60)]
+    weighed = weigh(spark.createDataFrame(sets, "part int, side int, id string, members bigint, tokens array<string>"), ["part"])
+    stored, store = [], simjoin.cut_lineage
+    monkeypatch.setattr(simjoin, "cut_lineage", lambda df: stored.append(store(df)) or stored[-1])
+    found = {(r.l_id, r.r_id) for r in similar_sets(weighed, ["part"], 0.3).collect()}
+    assert found == {(f"0-{i}", f"1-{j}") for i in range(60) for j in range(5) if i % 10 == j}
+    assert [df.count() for df in stored if df.columns == ["part", "l_id", "r_id"]] == [len(found)]
+
+
 def test_a_large_lookup_is_not_copied(spark):
     fact = spark.range(1000).select((F.col("id") % 7).alias("k"), "id")
     dim = spark.range(5).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
